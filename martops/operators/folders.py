@@ -40,7 +40,14 @@ def resolve_roots(spark: SparkSession, folders: DataFrame, names: list[str]) ->
 
 def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False) -> DataFrame:
     """All folders reachable from ``start`` (folder_id, depth[, path]) by
-    following children, each once at its smallest depth."""
+    following children, each once at its smallest depth.
+
+    Folders are de-duplicated by id, so every folder has one parent and is
+    reached at most once per level; the anti join against the folders
+    already visited ends parent loops. Each level is checkpointed to the
+    shared folder, so the plan stays linear in the number of levels and a
+    lost executor only recomputes the current level.
+    """
     ensure_checkpoint_dir(spark)
     kids = distinct_folders(folders).select(
         F.col("id").alias("folder_id"), F.col("parent_id").alias("_parent"), F.col("name").alias("_name")
@@ -57,10 +64,7 @@ def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_pa
         if with_path:
             step = step.withColumn("path", F.concat(F.col("_ppath"), F.lit(PATH_SEPARATOR), F.col("_name")))
         visited = reduce(DataFrame.unionByName, levels).select("folder_id")
-        fresh = step.select(*cols).join(visited, "folder_id", "left_anti")
-        frontier = fresh.groupBy("folder_id").agg(
-            F.min("depth").alias("depth"), *([F.min("path").alias("path")] if with_path else [])
-        ).select(*cols).checkpoint()
+        frontier = step.select(*cols).join(visited, "folder_id", "left_anti").checkpoint()
         levels.append(frontier)
     return reduce(DataFrame.unionByName, levels)
 

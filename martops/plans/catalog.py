@@ -234,7 +234,15 @@ def stage_and_merge_elements(
 
 
 def sync_once(
-    spark: SparkSession, folder: str, state: CatalogState, export: DataFrame, now, subtree: DataFrame, run: str, step: int
+    spark: SparkSession,
+    folder: str,
+    state: CatalogState,
+    export: DataFrame,
+    now,
+    subtree: DataFrame,
+    run: str,
+    step: int,
+    with_elements: bool = True,
 ) -> CatalogState:
     """One catalog sync: merge and retire dashboards, purge their alerts, stage
     and merge elements (elements of retired dashboards retire too), purge
@@ -244,6 +252,8 @@ def sync_once(
     dash.write.mode("overwrite").parquet(f"{run}/dashboards/{step}")
     dash = spark.read.parquet(f"{run}/dashboards/{step}")
     d_alerts = cat.purge_retired(state.dashboard_alerts, dash, "dashboard_id", "dashboard_id")
+    if not with_elements:
+        return CatalogState(dash, state.elements, d_alerts, state.element_alerts)
     el_snap = element_snapshot(spark, folder, export, snap)
     els = stage_and_merge_elements(spark, state.elements, el_snap, now, f"{run}/element_stage", f"{run}/elements/{step}")
     e_alerts = cat.purge_retired(state.element_alerts, els, "alert_element_id", "element_id")
@@ -255,7 +265,12 @@ def sync_once(
 
 
 def sync_exports(
-    spark: SparkSession, folder: str, roots: list[str] = SYNC_ROOTS, state: CatalogState | None = None, run: str | None = None
+    spark: SparkSession,
+    folder: str,
+    roots: list[str] = SYNC_ROOTS,
+    state: CatalogState | None = None,
+    run: str | None = None,
+    with_elements: bool = True,
 ) -> CatalogState:
     """Sync every export in exported_at order, with now = its exported_at.
 
@@ -274,13 +289,14 @@ def sync_exports(
     if times.limit(MAX_EXPORTS + 1).count() > MAX_EXPORTS:
         raise ValueError("too many exports to replay")
     for step, row in enumerate(times.orderBy("exported_at").collect()):
-        state = sync_once(spark, folder, state, cat.export_at(dashboards, row.exported_at), row.exported_at, subtree, run, step)
+        export = cat.export_at(dashboards, row.exported_at)
+        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements)
     return state
 
 
 def sync_bi_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard table after syncing every export from an empty start."""
-    return sync_exports(spark, folder).dashboards
+    return sync_exports(spark, folder, with_elements=False).dashboards
 
 
 def sync_bi_elements(spark: SparkSession, folder: str) -> DataFrame:
