@@ -28,7 +28,6 @@ FLAT_TYPE = T.StructType(
     ]
 )
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _flatten_udf(precedence: str):
@@ -95,7 +94,8 @@ def event_time(epoch: Column) -> Column:
     microsecond and then cut to the whole second. Independent of the session
     time zone."""
     secs = F.floor(F.round(epoch.cast("double"), 6))
-    return EPOCH_NTZ + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
 
 
 def rfc2822(ts: Column) -> Column:

@@ -8,13 +8,11 @@ checkpointed to the shared checkpoint folder to keep the lineage short.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from martops.session import ensure_checkpoint_dir
+from martops.session import new_run_dir
 
 PATH_SEPARATOR = " / "
 
@@ -44,16 +42,23 @@ def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_pa
 
     Folders are de-duplicated by id, so every folder has one parent and is
     reached at most once per level; the anti join against the folders
-    already visited ends parent loops. Each level is checkpointed to the
-    shared folder, so the plan stays linear in the number of levels and a
-    lost executor only recomputes the current level.
+    already visited ends parent loops. Each level is written as a table in
+    the shared work folder and read back: that cuts the lineage (a lost
+    executor recomputes one level only), and the written size lets the
+    planner broadcast small levels instead of shuffling them.
     """
-    ensure_checkpoint_dir(spark)
-    kids = distinct_folders(folders).select(
+    run = new_run_dir(spark, "folder_walk")
+    distinct_folders(folders).select(
         F.col("id").alias("folder_id"), F.col("parent_id").alias("_parent"), F.col("name").alias("_name")
-    )
+    ).write.parquet(f"{run}/children")
+    kids = spark.read.parquet(f"{run}/children")
     cols = ["folder_id", "depth"] + (["path"] if with_path else [])
-    frontier = start.select(*cols).dropDuplicates(["folder_id"]).checkpoint()
+
+    def save(df: DataFrame, level: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{run}/{level}")
+        return spark.read.parquet(f"{run}/{level}")
+
+    frontier = save(start.select(*cols).dropDuplicates(["folder_id"]), 0)
     levels = [frontier]
     while not frontier.isEmpty():
         step = frontier.select(
@@ -63,10 +68,10 @@ def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_pa
         ).join(kids, "_parent")
         if with_path:
             step = step.withColumn("path", F.concat(F.col("_ppath"), F.lit(PATH_SEPARATOR), F.col("_name")))
-        visited = reduce(DataFrame.unionByName, levels).select("folder_id")
-        frontier = step.select(*cols).join(visited, "folder_id", "left_anti").checkpoint()
+        visited = spark.read.parquet(*[f"{run}/{i}" for i in range(len(levels))]).select("folder_id")
+        frontier = save(step.select(*cols).join(visited, "folder_id", "left_anti"), len(levels))
         levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+    return spark.read.parquet(*[f"{run}/{i}" for i in range(len(levels))])
 
 
 def folder_subtree(spark: SparkSession, folders: DataFrame, roots: list[str]) -> DataFrame:

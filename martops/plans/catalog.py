@@ -328,3 +328,151 @@ def sync_bi_catalog(spark: SparkSession, folder: str) -> DataFrame:
     start = empty_state(spark)
     start = CatalogState(start.dashboards, start.elements, d_alerts, e_alerts)
     return catalog_summary(sync_exports(spark, folder, state=start))
+
+
+# Reference SQL (DuckDB) for the queries above, over tables registered as views.
+_LATEST_SQL = """
+latest AS (
+    SELECT DISTINCT ON (id) * FROM bi_dashboards
+    WHERE exported_at = (SELECT max(exported_at) FROM bi_dashboards)
+)"""
+
+_ELEMENTS_SQL = _LATEST_SQL + """,
+el AS (SELECT id AS dashboard_id, title AS dashboard_title, unnest(dashboard_elements) AS e FROM latest),
+src AS (
+    SELECT dashboard_id, e.id AS element_id, e,
+        CASE WHEN e.look IS NOT NULL THEN [e.look.query.model]
+             WHEN e.query IS NOT NULL THEN [e.query.model]
+             WHEN e.result_maker IS NOT NULL AND e.result_maker.filterables IS NOT NULL
+                 THEN list_transform(e.result_maker.filterables, lambda f: f.model)
+             ELSE []::VARCHAR[] END AS models,
+        CASE WHEN e.look IS NOT NULL THEN [e.look.query."view"]
+             WHEN e.query IS NOT NULL THEN [e.query."view"]
+             WHEN e.result_maker IS NOT NULL AND e.result_maker.filterables IS NOT NULL
+                 THEN list_transform(e.result_maker.filterables, lambda f: f."view")
+             ELSE []::VARCHAR[] END AS views
+    FROM el
+),
+refs AS (
+    SELECT *, CASE WHEN coalesce(list_contains(models, 'warehouse'), false)
+                   THEN coalesce(e.query_id, CASE WHEN e.look IS NOT NULL THEN e.look.query.id END) END AS qref
+    FROM src
+),
+withsql AS (
+    SELECT r.dashboard_id, r.element_id,
+        CASE WHEN r.qref IS NULL THEN '' WHEN q.query_id IS NULL OR q.failed THEN 'Error' ELSE coalesce(q.sql, '') END AS sql,
+        (r.qref IS NOT NULL AND (q.query_id IS NULL OR q.failed)) AS sql_error
+    FROM refs AS r LEFT JOIN bi_queries AS q ON q.query_id = r.qref
+),
+names AS (
+    SELECT list(mart_name ORDER BY position) AS names
+    FROM (SELECT DISTINCT ON (position) * FROM data_marts) WHERE mart_name IS NOT NULL
+)"""
+
+LIVE_DASHBOARD_ELEMENTS_SQL = "WITH" + _LATEST_SQL + """
+SELECT id AS dashboard_id, e.id AS element_id, title AS dashboard_title, e.title AS element_title
+FROM (SELECT id, title, unnest(dashboard_elements) AS e FROM latest)
+"""
+
+ELEMENT_SOURCES_SQL = "WITH" + _ELEMENTS_SQL + """
+SELECT dashboard_id, element_id, models, views FROM src
+"""
+
+ELEMENT_SQL_SQL = "WITH" + _ELEMENTS_SQL + """
+SELECT dashboard_id, element_id, sql, sql_error FROM withsql
+"""
+
+MART_LINEAGE_SQL = "WITH" + _ELEMENTS_SQL + """
+SELECT dashboard_id, element_id,
+    CASE WHEN sql_error THEN []::VARCHAR[] ELSE list_filter(names, lambda n: contains(upper(sql), n)) END AS marts
+FROM withsql, names
+"""
+
+MART_LINEAGE_TOKENS_SQL = "WITH" + _ELEMENTS_SQL + """
+SELECT dashboard_id, element_id,
+    CASE WHEN sql_error THEN []::VARCHAR[]
+         ELSE list_filter(names, lambda n: list_contains(regexp_extract_all(upper(sql), '[A-Za-z0-9_]+'), n)) END AS marts
+FROM withsql, names
+"""
+
+MART_USAGE_SQL = "WITH" + _ELEMENTS_SQL + """,
+lin AS (
+    SELECT dashboard_id, element_id,
+        CASE WHEN sql_error THEN []::VARCHAR[] ELSE list_filter(names, lambda n: contains(upper(sql), n)) END AS marts
+    FROM withsql, names
+),
+edges AS (SELECT dashboard_id, element_id, unnest(marts) AS mart_name FROM lin)
+SELECT m.mart_name, count(DISTINCT e.dashboard_id) AS dashboards,
+       count(DISTINCT (e.dashboard_id, e.element_id)) FILTER (WHERE e.dashboard_id IS NOT NULL) AS elements
+FROM (SELECT DISTINCT mart_name FROM data_marts WHERE mart_name IS NOT NULL) AS m
+LEFT JOIN edges AS e ON e.mart_name = m.mart_name
+GROUP BY m.mart_name
+"""
+
+DASHBOARD_CREATORS_SQL = "WITH" + _LATEST_SQL + """,
+act AS (SELECT name, first(email ORDER BY employee_id) AS email FROM employees WHERE active GROUP BY name)
+SELECT d.id AS dashboard_id,
+    CASE WHEN u.id IS NULL THEN []::VARCHAR[]
+         WHEN a.name IS NULL THEN ['unknown@staff.corp.test']
+         ELSE [a.email] END AS creator
+FROM latest AS d
+LEFT JOIN bi_users AS u ON u.id = d.user_id
+LEFT JOIN act AS a ON a.name = u.display_name
+"""
+
+UNMATCHED_BI_USERS_SQL = "WITH" + _LATEST_SQL + """,
+owned AS (SELECT user_id, count(DISTINCT id) AS dashboards FROM latest GROUP BY user_id),
+act AS (SELECT name, count(*) AS c FROM employees WHERE active GROUP BY name)
+SELECT u.id AS user_id, u.display_name, o.dashboards, coalesce(a.c, 0) AS matches
+FROM bi_users AS u JOIN owned AS o ON o.user_id = u.id
+LEFT JOIN act AS a ON a.name = u.display_name
+WHERE coalesce(a.c, 0) <> 1
+"""
+
+RESOLVE_ROOT_FOLDERS_SQL = """
+WITH names(name) AS (VALUES ('Shared'), ('Analytics'), ('Archive'), ('Nowhere'), ('Loop 00')),
+f AS (SELECT DISTINCT ON (id) * FROM bi_folders)
+SELECT n.name,
+    CASE count(f.id) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+    CASE WHEN count(f.id) = 1 THEN min(f.id) END AS folder_id
+FROM names AS n LEFT JOIN f ON f.name = n.name
+GROUP BY n.name
+"""
+
+FOLDER_PATHS_SQL = """
+WITH RECURSIVE f AS (SELECT DISTINCT ON (id) * FROM bi_folders),
+walk(folder_id, depth, path) AS (
+    SELECT id, 0, name FROM f WHERE parent_id IS NULL
+    UNION ALL
+    SELECT f.id, walk.depth + 1, walk.path || ' / ' || f.name FROM walk JOIN f ON f.parent_id = walk.folder_id
+)
+SELECT folder_id, depth::INTEGER AS depth, path FROM walk
+"""
+
+
+def _subtree_sql(roots: list[str]) -> str:
+    names = ", ".join("'" + r.replace("'", "''") + "'" for r in roots)
+    return f"""
+WITH RECURSIVE f AS (SELECT DISTINCT ON (id) * FROM bi_folders),
+roots AS (SELECT min(id) AS id FROM f WHERE name IN ({names}) GROUP BY name HAVING count(*) = 1),
+walk(folder_id, depth, seen) AS (
+    SELECT id, 0, [id] FROM roots
+    UNION ALL
+    SELECT f.id, walk.depth + 1, list_append(walk.seen, f.id)
+    FROM walk JOIN f ON f.parent_id = walk.folder_id
+    WHERE NOT list_contains(walk.seen, f.id)
+),
+subtree AS (SELECT folder_id, min(depth)::INTEGER AS depth FROM walk GROUP BY folder_id)"""
+
+
+FOLDER_SUBTREE_SQL = _subtree_sql(SUBTREE_ROOTS) + """
+SELECT folder_id, depth FROM subtree
+"""
+
+DASHBOARDS_IN_SUBTREE_SQL = _subtree_sql(LISTING_ROOTS) + """,
+latest AS (
+    SELECT DISTINCT ON (id) * FROM bi_dashboards
+    WHERE exported_at = (SELECT max(exported_at) FROM bi_dashboards)
+)
+SELECT id AS dashboard_id, title FROM latest WHERE folder_id IN (SELECT folder_id FROM subtree)
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,10 @@ from martops.functions.events import event_time, field, null_to_empty
 from martops.operators.checks import missing_rows
 from martops.operators.events import (
     EVENT_COLUMNS,
+    events_since,
     high_water_mark,
     latest_per_id,
+    normalize_events,
     replace_by_key,
     stage_batch,
     valid_events,
@@ -87,14 +90,23 @@ def ingest_events(
 ) -> DataFrame:
     """The whole incremental load, written out.
 
-    1. quarantine rejected pages and entries (``quarantine_path``);
-    2. stage the deduplicated batch from the target's cursor (``stage_path``);
-    3. replace the staged ids in the target and write the next table state to
+    1. parse and check every entry once (kept on the executors for both uses);
+    2. quarantine rejected pages and entries (``quarantine_path``);
+    3. stage the valid events from the target's cursor, one row per id
+       (``stage_path``);
+    4. replace the staged ids in the target and write the next table state to
        ``output_path`` in one write; the previous state is left untouched.
     Re-running with the same inputs rewrites the same outputs.
     """
-    pages_src.invalid_event_pages(pages).write.mode("overwrite").parquet(quarantine_path)
-    stage_batch(pages, target, initial=initial).write.mode("overwrite").parquet(stage_path)
+    entries = pages_src.entry_reason(pages_src.flattened_entries(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
+        pages_src.page_rejections(pages).unionByName(rejected).write.mode("overwrite").parquet(quarantine_path)
+        mark = high_water_mark(target, initial=initial).select("mark").scalar()
+        valid = normalize_events(entries.where(F.col("reason").isNull()))
+        latest_per_id(events_since(valid, mark)).write.mode("overwrite").parquet(stage_path)
+    finally:
+        entries.unpersist()
     staged = spark.read.parquet(stage_path)
     replace_by_key(target, staged, ["id"]).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
@@ -187,3 +199,14 @@ def approx_daily_recipients(spark: SparkSession, folder: str, rsd: float = 0.004
         F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.lit(1))).alias("events"),
         F.approx_count_distinct(F.when(F.col("addr") != "", F.col("addr")), rsd).cast("double").alias("recipients"),
     ).where(F.col("day").isNotNull())
+
+
+# Reference SQL (DuckDB) for the queries above, over tables registered as views.
+BLANK_EVENT_FIELDS_SQL = """
+SELECT id, coalesce(url, '') AS url, coalesce(ip, '') AS ip FROM mail_events
+"""
+
+EVENT_HIGH_WATER_MARK_SQL = """
+SELECT mark, strftime(mark, '%a, %d %b %Y %H:%M:%S -0000') AS begin_param
+FROM (SELECT coalesce(date_trunc('second', max(timestamp)), TIMESTAMP '2026-09-01 00:00:00') AS mark FROM mail_events)
+"""

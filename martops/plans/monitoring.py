@@ -161,3 +161,54 @@ def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     )
     write_alerts(rows, f"{run}/outbox")
     return spark.read.parquet(f"{run}/outbox")
+
+
+# Reference SQL (DuckDB) for the queries above, over tables registered as views.
+TASK_FAILURE_ALERTS_SQL = """
+SELECT DISTINCT ON (id) id, dag_id, task_id, execution_date, try_number, log_url
+FROM task_instances WHERE state = 'failed'
+"""
+
+RUNS_OF_UNKNOWN_DAGS_SQL = """
+SELECT r.dag_id, count(*) AS runs, count(*) FILTER (WHERE r.state = 'running') AS running,
+       max(r.execution_date) AS last_execution
+FROM dag_runs AS r
+WHERE NOT EXISTS (SELECT 1 FROM dags AS d WHERE d.dag_id = r.dag_id)
+GROUP BY r.dag_id
+"""
+
+RUNS_WITHOUT_TASKS_SQL = """
+SELECT r.id AS run_key, r.dag_id, r.run_id, r.state
+FROM dag_runs AS r
+WHERE r.state IN ('success', 'failed', 'running')
+  AND NOT EXISTS (SELECT 1 FROM task_instances AS t WHERE t.dag_id = r.dag_id AND t.run_id = r.run_id)
+"""
+
+DAG_RUN_SUMMARY_SQL = """
+SELECT r.dag_id, any_value(d.is_paused) AS is_paused, count(*) AS runs,
+       count(*) FILTER (WHERE r.state = 'success') AS success,
+       count(*) FILTER (WHERE r.state = 'failed') AS failed,
+       count(*) FILTER (WHERE r.state = 'running') AS running,
+       count(*) FILTER (WHERE r.state = 'queued') AS queued,
+       avg((epoch_us(r.end_date) - epoch_us(r.start_date)) / 1e6)
+           FILTER (WHERE r.state IN ('success', 'failed') AND r.start_date IS NOT NULL AND r.end_date IS NOT NULL)
+           AS mean_seconds,
+       max(r.end_date) FILTER (WHERE r.state = 'success') AS last_success_end
+FROM dag_runs AS r LEFT JOIN dags AS d ON r.dag_id = d.dag_id
+GROUP BY r.dag_id
+"""
+
+MONITOR_OVERDUE_RUNS_SQL = """
+WITH runs AS (
+    SELECT r.* FROM dag_runs AS r JOIN dags AS d ON r.dag_id = d.dag_id AND d.is_paused = false
+    WHERE r.state = 'running' AND r.start_date <= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 20 MINUTE
+),
+tasks AS (SELECT DISTINCT ON (id) * FROM task_instances),
+ranked AS (
+    SELECT t.*, row_number() OVER (PARTITION BY t.dag_id, t.run_id
+                                   ORDER BY t.start_date DESC NULLS LAST, t.task_id DESC) AS rn
+    FROM tasks AS t
+)
+SELECT r.id AS run_key, r.dag_id, r.run_id, r.start_date, k.task_id, k.execution_date, k.log_url
+FROM runs AS r LEFT JOIN ranked AS k ON k.dag_id = r.dag_id AND k.run_id = r.run_id AND k.rn = 1
+"""

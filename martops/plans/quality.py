@@ -34,16 +34,20 @@ def check_specs(spark: SparkSession, folder: str) -> DataFrame:
     return registry_specs(read_table(spark, folder, "data_marts"))
 
 
-def registry_check(spark: SparkSession, folder: str, mart_name: str, table: str) -> DataFrame:
-    """Duplicate-key check of one mart with the keys and scope of its registry row."""
+def registry_check(
+    spark: SparkSession, folder: str, mart_name: str, table: str, default_keys: list[str], default_scope: str | None
+) -> DataFrame:
+    """Duplicate-key check of one mart with the keys and row scope of its
+    registry row; the given defaults apply when the registry holds no single
+    usable row for the mart."""
     specs = registry_specs(read_table(spark, folder, "data_marts")).where(F.col("mart_name") == mart_name)
     rows = specs.limit(2).collect()
-    if len(rows) != 1 or rows[0].problem is not None:
-        raise ValueError(f"registry has no usable single entry for {mart_name}")
-    spec = rows[0]
+    if len(rows) == 1 and rows[0].problem is None:
+        keys, scope = list(rows[0].keys), rows[0].predicate
+    else:
+        keys, scope = default_keys, default_scope
     mart = read_table(spark, folder, table)
-    keys = list(spec.keys)
-    out = duplicate_keys(mart, keys, spec.predicate)
+    out = duplicate_keys(mart, keys, scope)
     # Report the mart's own column names, whatever case the registry used.
     lower = {c.lower(): c for c in mart.columns}
     return out.toDF(*[lower.get(k.lower(), k) for k in keys])
@@ -51,17 +55,19 @@ def registry_check(spark: SparkSession, folder: str, mart_name: str, table: str)
 
 def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids occurring more than once in the loaded event table's scope."""
-    return registry_check(spark, folder, "MAIL_EVENTS", "mail_events")
+    return registry_check(spark, folder, "MAIL_EVENTS", "mail_events", ["ID"], "EVENT <> 'stored'")
 
 
 def duplicate_task_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Task-instance keys occurring more than once among rows with a state."""
-    return registry_check(spark, folder, "TASK_INSTANCES", "task_instances")
+    return registry_check(
+        spark, folder, "TASK_INSTANCES", "task_instances", ["DAG_ID", "RUN_ID", "TASK_ID"], "STATE IS NOT NULL"
+    )
 
 
 def duplicate_employee_emails(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses held by more than one live, active employee."""
-    return registry_check(spark, folder, "EMPLOYEES", "employees")
+    return registry_check(spark, folder, "EMPLOYEES", "employees", ["EMAIL"], "DELETED_AT IS NULL AND ACTIVE")
 
 
 def duplicate_live_employees(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +142,39 @@ def bi_alert_tables(impacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     dash = impacts.select("dashboard_id", "mart_name", "error_type").dropDuplicates()
     els = impacts.select(F.col("element_id").alias("alert_element_id"), "mart_name", "error_type").dropDuplicates()
     return dash, els
+
+
+# Reference SQL (DuckDB) for the queries above, over tables registered as views.
+CHECK_SPECS_SQL = r"""
+WITH reg AS (SELECT DISTINCT ON (position) * FROM data_marts),
+named AS (SELECT mart_name, count(*) AS n FROM reg WHERE mart_name IS NOT NULL GROUP BY mart_name)
+SELECT r.position::INTEGER AS position, r.mart_name,
+       CASE WHEN r.ids IS NOT NULL THEN string_split(r.ids, '|') END AS keys,
+       r.exceptions AS predicate,
+       r.check_sql IS NOT NULL AS has_source,
+       CASE WHEN r.mart_name IS NULL THEN 'no_name'
+            WHEN n.n > 1 THEN 'repeated_name'
+            WHEN r.ids IS NULL THEN 'no_keys'
+            WHEN list_bool_or(list_transform(string_split(r.ids, '|'), lambda k: regexp_full_match(k, '\s*'))) THEN 'empty_key'
+       END AS problem
+FROM reg AS r LEFT JOIN named AS n ON r.mart_name = n.mart_name
+"""
+
+DUPLICATE_EVENT_IDS_SQL = """
+SELECT id FROM mail_events WHERE event <> 'stored' GROUP BY id HAVING count(*) > 1
+"""
+
+DUPLICATE_TASK_KEYS_SQL = """
+SELECT dag_id, run_id, task_id FROM task_instances
+WHERE state IS NOT NULL GROUP BY dag_id, run_id, task_id HAVING count(*) > 1
+"""
+
+DUPLICATE_EMPLOYEE_EMAILS_SQL = """
+SELECT email FROM employees WHERE deleted_at IS NULL AND active GROUP BY email HAVING count(*) > 1
+"""
+
+DUPLICATE_LIVE_EMPLOYEES_SQL = """
+SELECT name, count(*) AS live_rows, count(email) AS emails
+FROM employees WHERE deleted_at IS NULL AND name IS NOT NULL
+GROUP BY name HAVING count(*) > 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martops.functions.events import with_flat
+from martops.session import spread_for_python
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -61,7 +62,7 @@ def page_rejections(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 def flattened_entries(pages: DataFrame, keep: tuple = (), precedence: str = "last") -> DataFrame:
     """Usable entries with ``is_object`` and ``flat`` (name -> JSON text) added."""
-    return with_flat(unpack_event_pages(pages, keep=keep), "item", precedence)
+    return with_flat(spread_for_python(unpack_event_pages(pages, keep=keep)), "item", precedence)
 
 
 def entry_reason(flat_entries: DataFrame) -> DataFrame:
