@@ -6,4 +6,10 @@ pipeline-run monitoring and product records extracted from crawled shop pages.
 Every operator takes and returns DataFrames; I/O stays at the edges.
 """
 
-__all__ = ["session"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs on executors (UDFs, the event-log data source) is
+# shipped by value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,15 +10,12 @@ the resulting ``map<string,string>`` of name -> JSON text.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martops.functions import json_walk
 
-# Workers may not have the package installed; ship the walker with the UDF.
-cloudpickle.register_pickle_by_value(json_walk)
 
 FLAT_TYPE = T.StructType(
     [
