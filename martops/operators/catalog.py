@@ -216,3 +216,38 @@ def purge_retired(alerts: DataFrame, table: DataFrame, alert_key: str, table_key
 def skip_staged(elements: DataFrame, staged: DataFrame, keys: list[str]) -> DataFrame:
     """Elements not yet in the stage, so that a retry resumes where it stopped."""
     return elements.join(staged.select(*keys).dropDuplicates(), keys, "left_anti")
+
+
+def upsert_snapshot(target: DataFrame, snapshot: DataFrame, keys: list[str], now: dt.datetime) -> DataFrame:
+    """Snapshot rows take all their values with updated_at = now and
+    replaced_at = NULL (inserted when new); other target rows are unchanged."""
+    seen = snapshot.select(*keys).dropDuplicates()
+    untouched = target.join(seen, keys, "left_anti")
+    now_lit = F.lit(now).cast("timestamp_ntz")
+    fresh = snapshot.select(
+        *snapshot.columns, now_lit.alias("updated_at"), F.lit(None).cast("timestamp_ntz").alias("replaced_at")
+    )
+    return untouched.unionByName(fresh.select(*target.columns))
+
+
+def tombstone_missing(target: DataFrame, snapshot: DataFrame, keys: list[str], now: dt.datetime, restamp: bool = True) -> DataFrame:
+    """Set replaced_at = now on target rows absent from the snapshot (also on
+    rows already retired unless ``restamp`` is False); updated_at is kept."""
+    seen = snapshot.select(*keys).dropDuplicates().withColumn("_seen", F.lit(True))
+    j = target.join(seen, keys, "left")
+    now_lit = F.lit(now).cast("timestamp_ntz")
+    absent = F.col("_seen").isNull()
+    new = F.when(absent, now_lit if restamp else F.coalesce(F.col("replaced_at"), now_lit)).otherwise(F.col("replaced_at"))
+    return j.withColumn("replaced_at", new).select(*target.columns)
+
+
+def dashboards_in_folders(dashboards: DataFrame, subtree: DataFrame) -> DataFrame:
+    """Id and title of every dashboard whose folder is in the subtree."""
+    return dashboards.join(subtree.select("folder_id"), "folder_id", "left_semi").select(
+        F.col("id").alias("dashboard_id"), "title"
+    )
+
+
+def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct key values (e.g. element ids already staged)."""
+    return df.select(*keys).distinct()

@@ -95,3 +95,21 @@ def stage_batch(pages: DataFrame, target: DataFrame, initial: dt.datetime | None
     cursor, one row per id."""
     mark = high_water_mark(target, initial=initial).select("mark").scalar()
     return latest_per_id(events_since(valid_events(pages), mark))
+
+
+def first_per_key(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
+    """The first row of each key by an explicit order (a deterministic lookup
+    match). One aggregation with map-side partial min, so a hot key never
+    gathers its rows in one task."""
+    cols = [c for c in df.columns]
+    order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_by)])
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_first"))
+    return best.select(*[F.col("_first")[c].alias(c) for c in cols])
+
+
+def append_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

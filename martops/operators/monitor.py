@@ -67,3 +67,21 @@ def run_alert_text(kind: str) -> Column:
         F.coalesce(_fmt_time(F.col("execution_date")), F.lit("(none)")),
         F.coalesce(F.col("log_url"), F.lit("(none)")),
     )
+
+
+def monitor_runs(
+    pipelines: DataFrame, runs: DataFrame, tasks: DataFrame, as_of: dt.datetime,
+    threshold: dt.timedelta = dt.timedelta(minutes=20),
+) -> DataFrame:
+    """Alert rows (kind, ref, channel, text) for overdue runs, each with its
+    last task, and for failed task instances; empty when there are none."""
+    late = last_task_per_run(overdue_runs(active_runs(runs, pipelines), as_of, threshold), tasks)
+    overdue = late.select(
+        F.lit("overdue").alias("kind"), F.col("id").cast("string").alias("ref"),
+        F.lit(ALERT_CHANNEL).alias("channel"), run_alert_text("overdue").alias("text"),
+    )
+    failed = failed_tasks(tasks).select(
+        F.lit("task_failed").alias("kind"), F.col("id").cast("string").alias("ref"),
+        F.lit(ALERT_CHANNEL).alias("channel"), run_alert_text("failed").alias("text"),
+    )
+    return overdue.unionByName(failed)
