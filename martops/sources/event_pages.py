@@ -31,8 +31,11 @@ _BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))
 
 def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``items`` (array of raw entry texts, NULL unless usable) and ``usable``."""
+    # The JSON reader stops after the first value, so text after the closing
+    # brace is ruled out by requiring the trimmed body to end with it.
+    body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
     items = F.when(
-        (F.col("status_code") == 200) & F.trim(F.col(body_col)).startswith("{"),
+        (F.col("status_code") == 200) & body.startswith("{") & body.endswith("}"),
         F.from_json(F.col(body_col), _BODY_SCHEMA)["items"],
     )
     return pages.withColumn("items", items).withColumn("usable", F.col("items").isNotNull())
