@@ -129,3 +129,40 @@ def test_approximate_counts_within_two_percent(spark, data_dir, name):
         n, addrs = days[r.day]
         assert r.events == n
         assert abs(r.recipients - len(addrs)) <= 0.02 * len(addrs)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_event_diagnostics_match_plain_python(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    rows, _ = brute.event_rows(folder)
+    pages = {p["page_id"]: p for p in brute.table(folder, "event_pages")}
+    target = brute.table(folder, "mail_events")
+    have = {r["id"] for r in target}
+    mark = max(r["timestamp"] for r in target)
+    lost = {}
+    for r in rows:
+        if r[7] < mark and r[2] not in have:
+            cur = lost.setdefault(r[2], [r[7], pages[r[0]]["fetched_at"]])
+            cur[0] = max(cur[0], r[7])
+            cur[1] = min(cur[1], pages[r[0]]["fetched_at"])
+    got = {r.id: [r.timestamp, r.first_fetched_at] for r in events.events_lost_behind_mark(spark, folder).collect()}
+    assert got == lost
+    copies = {}
+    for r in rows:
+        copies.setdefault(r[2], []).append(r[0])
+    want = {k: (len(v), len(set(v))) for k, v in copies.items() if len(v) > 1}
+    assert {r.id: (r.copies, r.pages) for r in events.refetched_event_ids(spark, folder).collect()} == want
+
+
+def test_stalled_pages_detects_a_full_page_in_one_second(spark, tmp_path):
+    # Made-up API pages: one full page inside one second, one spread out.
+    full = {"items": [{"id": f"e{i}", "event": "x", "timestamp": 1700000000.25} for i in range(300)]}
+    spread = {"items": [{"id": f"s{i}", "event": "x", "timestamp": 1700000000 + i} for i in range(300)]}
+    pages = spark.createDataFrame(
+        [(1, "d", 200, json.dumps(full)), (2, "d", 200, json.dumps(spread))],
+        "page_id long, domain string, status_code int, body string",
+    )
+    folder = str(tmp_path)
+    pages.write.parquet(f"{folder}/event_pages.parquet")
+    got = [tuple(r) for r in events.stalled_event_pages(spark, folder).collect()]
+    assert got == [(1, "d", dt.datetime(2023, 11, 14, 22, 13, 20))]
