@@ -8,6 +8,8 @@ checkpointed to the shared checkpoint folder to keep the lineage short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +38,19 @@ def resolve_roots(spark: SparkSession, folders: DataFrame, names: list[str]) ->
     )
 
 
-def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False) -> DataFrame:
+def walk_down(
+    spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False, hops: int = 4
+) -> DataFrame:
     """All folders reachable from ``start`` (folder_id, depth[, path]) by
     following children, each once at its smallest depth.
 
-    Folders are de-duplicated by id, so every folder has one parent and is
-    reached at most once per level; the anti join against the folders
-    already visited ends parent loops. Each level is written as a table in
-    the shared work folder and read back: that cuts the lineage (a lost
-    executor recomputes one level only), and the written size lets the
-    planner broadcast small levels instead of shuffling them.
+    Folders are de-duplicated by id, so every folder has one parent. Each
+    round expands the frontier ``hops`` levels deep in one plan (children,
+    grandchildren, ...), keeps each folder at its smallest depth, and drops
+    folders already visited with an anti join, which also ends parent loops.
+    Each round is written as a table in the shared work folder and read back:
+    that cuts the lineage (a lost executor recomputes one round only) and
+    lets the planner broadcast small rounds instead of shuffling them.
     """
     run = new_run_dir(spark, "folder_walk")
     distinct_folders(folders).select(
@@ -58,20 +63,35 @@ def walk_down(spark: SparkSession, folders: DataFrame, start: DataFrame, with_pa
         df.write.mode("overwrite").parquet(f"{run}/{level}")
         return spark.read.parquet(f"{run}/{level}")
 
-    frontier = save(start.select(*cols).dropDuplicates(["folder_id"]), 0)
-    levels = [frontier]
-    while not frontier.isEmpty():
-        step = frontier.select(
+    def children(level: DataFrame, hop: int) -> DataFrame:
+        step = level.select(
             F.col("folder_id").alias("_parent"),
             (F.col("depth") + 1).alias("depth"),
             *([F.col("path").alias("_ppath")] if with_path else []),
         ).join(kids, "_parent")
         if with_path:
             step = step.withColumn("path", F.concat(F.col("_ppath"), F.lit(PATH_SEPARATOR), F.col("_name")))
-        visited = spark.read.parquet(*[f"{run}/{i}" for i in range(len(levels))]).select("folder_id")
-        frontier = save(step.select(*cols).join(visited, "folder_id", "left_anti"), len(levels))
-        levels.append(frontier)
-    return spark.read.parquet(*[f"{run}/{i}" for i in range(len(levels))])
+        return step.select(*cols, F.lit(hop).alias("_hop"))
+
+    first = start.select(*cols).dropDuplicates(["folder_id"]).withColumn("_hop", F.lit(hops))
+    frontier = save(first, 0)
+    rounds = 1
+    while not frontier.isEmpty():
+        reached, level = [], frontier
+        for hop in range(1, hops + 1):
+            level = children(level, hop)
+            reached.append(level)
+        found = reduce(DataFrame.unionByName, reached)
+        rest = cols[1:] + ["_hop"]
+        nearest = found.groupBy("folder_id").agg(F.min(F.struct(*rest)).alias("_m")).select(
+            "folder_id", *[F.col("_m")[c].alias(c) for c in rest]
+        )
+        visited = spark.read.parquet(*[f"{run}/{i}" for i in range(rounds)]).select("folder_id")
+        saved = save(nearest.join(visited, "folder_id", "left_anti"), rounds)
+        rounds += 1
+        # Only folders found at the last hop still have unexplored children.
+        frontier = saved.where(F.col("_hop") == hops)
+    return spark.read.parquet(*[f"{run}/{i}" for i in range(rounds)]).select(*cols)
 
 
 def folder_subtree(spark: SparkSession, folders: DataFrame, roots: list[str]) -> DataFrame:
