@@ -145,3 +145,16 @@ def test_purge_matches_element_id_alone(spark):
     alerts = spark.createDataFrame([("7",), ("8",), (None,)], "alert_element_id string")
     got = sorted((r.alert_element_id for r in cat.purge_retired(alerts, table, "alert_element_id", "element_id").collect()), key=str)
     assert got == ["8", None] or got == [None, "8"]
+
+
+def test_whole_catalog_sync_counts(spark, sf001):
+    want_d, want_e = brute.catalog_sync(sf001, ["Shared"])
+    got = {r.table: (r.rows, r.live_rows) for r in catalog.sync_bi_catalog(spark, sf001).collect()}
+    assert got["dashboards"] == (len(want_d), sum(v["replaced_at"] is None for v in want_d.values()))
+    assert got["elements"] == (len(want_e), sum(v["replaced_at"] is None for v in want_e.values()))
+    retired_d = {k for k, v in want_d.items() if v["replaced_at"] is not None}
+    from martops.plans import quality
+
+    impacts = quality.impacted_dashboards(spark, sf001).collect()
+    live_alerts = {(r.dashboard_id, r.mart_name, r.error_type) for r in impacts if r.dashboard_id not in retired_d}
+    assert got["dashboard_alerts"][0] == len(live_alerts)

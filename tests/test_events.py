@@ -166,3 +166,33 @@ def test_stalled_pages_detects_a_full_page_in_one_second(spark, tmp_path):
     pages.write.parquet(f"{folder}/event_pages.parquet")
     got = [tuple(r) for r in events.stalled_event_pages(spark, folder).collect()]
     assert got == [(1, "d", dt.datetime(2023, 11, 14, 22, 13, 20))]
+
+
+def _names_outside_arrays(obj, out):
+    for k, v in obj.items():
+        out.append(k)
+        if isinstance(v, dict):
+            _names_outside_arrays(v, out)
+    return out
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_flatten_laws_and_replace_by_id(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    items = {(r.page_id, r.pos): json.loads(r.item) for r in events.unpack_event_pages(spark, folder).collect()}
+    flat = {}
+    for r in events.flatten_event_json(spark, folder).collect():
+        flat.setdefault((r.page_id, r.pos), {})[r.name] = json.loads(r.value)
+    for key, item in items.items():
+        if not isinstance(item, dict):
+            assert key not in flat
+            continue
+        names = _names_outside_arrays(item, [])
+        assert set(flat.get(key, {})) == set(names)
+        assert flat.get(key, {}) == brute.flatten(item)
+    rows, _ = brute.event_rows(folder)
+    batch_ids = {r[2] for r in rows}
+    target = [tuple(r.values()) for r in brute.table(folder, "mail_events")]
+    want = [r for r in target if r[0] not in batch_ids] + [r[2:] for r in rows]
+    got = [tuple(r) for r in events.replace_events_by_id(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

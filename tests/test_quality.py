@@ -101,3 +101,18 @@ def test_run_quality_suite_on_the_warehouse(spark, sf001):
         assert (r.error is None) == (r.passed is not None)
     assert {r.name: r.passed for r in quality.run_sql_assertions(spark, sf001).collect()}["nothing"] is False
     assert quality.quality_alert_messages(spark, sf001).where(F.col("mention") != "@dq-team").count() == 0
+
+
+def test_impacted_dashboards_join_failed_checks_to_lineage(spark, sf001):
+    from martops.plans import catalog
+
+    results = quality.run_quality_suite(spark, sf001).collect()
+    failed = {(r.mart_name, "Duplicates" if r.check == "duplicates" else "Unsufficient data") for r in results if r.passed is False}
+    want = set()
+    for r in catalog.mart_lineage(spark, sf001).collect():
+        for m in r.marts:
+            for mart, kind in failed:
+                if m == mart:
+                    want.add((r.dashboard_id, r.element_id, m, kind))
+    got = {tuple(r) for r in quality.impacted_dashboards(spark, sf001).collect()}
+    assert got == want
