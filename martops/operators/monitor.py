@@ -32,10 +32,11 @@ def last_task_per_run(runs: DataFrame, tasks: DataFrame, run_keys: tuple = ("dag
     greatest task_id. Runs without tasks keep NULL task fields.
 
     Tasks are first cut down to the given runs with a semi join, then reduced
-    with one max-by aggregation per run (partial on the map side).
+    with one max-by aggregation per run (partial on the map side). Exact
+    repeated task rows cannot change the maximum, so they need no removal.
     """
     keys = list(run_keys)
-    own = tasks.dropDuplicates(["id"]).join(runs.select(*keys), keys, "left_semi")
+    own = tasks.join(runs.select(*keys), keys, "left_semi")
     order = F.struct(F.col("start_date").isNotNull(), F.col("start_date"), F.col("task_id"))
     last = own.groupBy(*keys).agg(
         F.max_by(F.struct("task_id", "execution_date", "log_url"), order).alias("_last")
