@@ -83,12 +83,17 @@ def registered_names(marts: DataFrame) -> DataFrame:
     return marts.dropDuplicates(["position"]).where(F.col("mart_name").isNotNull()).select("position", "mart_name")
 
 
-def _inline_substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame | None:
-    """Per query_id, marts whose name occurs in the upper-cased SQL, matched
-    against a literal array of names (only when the registry is small)."""
+def inline_names(names: DataFrame) -> list[str] | None:
+    """Registered names in position order when there are at most
+    ``MAX_INLINE_MARTS`` of them (checked before collecting), else None."""
     if names.limit(MAX_INLINE_MARTS + 1).count() > MAX_INLINE_MARTS:
         return None
-    ordered = [r.mart_name for r in names.orderBy("position").collect()]
+    return [r.mart_name for r in names.orderBy("position").collect()]
+
+
+def _inline_substring_lineage(queries: DataFrame, ordered: list[str]) -> DataFrame:
+    """Per query_id, marts whose name occurs in the upper-cased SQL, matched
+    against a literal array of the (few) registered names."""
     arr = F.array(*[F.lit(n) for n in ordered]).cast(T.ArrayType(T.StringType()))
     up = F.upper(F.col("sql"))
     return queries.select("query_id", F.filter(arr, lambda n: up.contains(n)).alias("marts"))
@@ -114,12 +119,13 @@ def _joined_substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame
     return _ordered_names(matches, "query_id")
 
 
-def substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
+def substring_lineage(queries: DataFrame, names: DataFrame, ordered: list[str] | None = None) -> DataFrame:
     """query_id -> marts whose name occurs in the upper-cased SQL, in registry
-    order. Each distinct query is matched once, not once per element."""
-    inline = _inline_substring_lineage(queries, names)
-    if inline is not None:
-        return inline
+    order. Each distinct query is matched once, not once per element.
+    ``ordered`` may pass the names already collected by ``inline_names``."""
+    ordered = ordered if ordered is not None else inline_names(names)
+    if ordered is not None:
+        return _inline_substring_lineage(queries, ordered)
     matched = _joined_substring_lineage(queries, names)
     return queries.select("query_id").join(matched, "query_id", "left").select(
         "query_id", F.coalesce("marts", F.array().cast(T.ArrayType(T.StringType()))).alias("marts")
@@ -138,18 +144,30 @@ def token_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def mart_lineage(elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring") -> DataFrame:
+def mart_lineage(
+    elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring", ordered: list[str] | None = None
+) -> DataFrame:
     """Add ``marts`` to element rows carrying ``query_ref``, ``sql`` and
     ``sql_error``: [] on a SQL error, else the registered names matched in the
-    SQL (``match`` = 'substring' or 'token')."""
+    SQL (``match`` = 'substring' or 'token'). ``ordered`` may pass the names
+    already collected by ``inline_names``."""
     names = registered_names(marts)
     texts = queries.where(~F.col("failed") & F.col("sql").isNotNull()).select("query_id", "sql")
-    by_query = (substring_lineage if match == "substring" else token_lineage)(texts, names)
+    if match == "substring":
+        ordered = ordered if ordered is not None else inline_names(names)
+        by_query = substring_lineage(texts, names, ordered)
+    else:
+        by_query = token_lineage(texts, names)
     by_query = by_query.withColumnRenamed("query_id", "query_ref").withColumnRenamed("marts", "_marts")
     empty = F.array().cast(T.ArrayType(T.StringType()))
     joined = elements_sql.join(by_query, "query_ref", "left")
     # Elements without warehouse SQL hold '' and match no non-empty name.
-    blank = names.where(F.col("mart_name") == "").count() > 0 if match == "substring" else False
+    if match != "substring":
+        blank = False
+    elif ordered is not None:
+        blank = "" in ordered
+    else:
+        blank = names.where(F.col("mart_name") == "").limit(1).count() > 0
     no_sql = F.array(F.lit("")) if blank else empty
     marts_col = (
         F.when(F.col("sql_error"), empty)

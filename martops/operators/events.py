@@ -90,7 +90,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(batch.select(*target.columns))
 
 
-def stage_batch(pages: DataFrame, target: DataFrame, initial: dt.datetime | None = None) -> DataFrame:
+def stage_events(pages: DataFrame, target: DataFrame, initial: dt.datetime | None = None) -> DataFrame:
     """The batch the next load inserts: valid events at or after the target's
     cursor, one row per id."""
     mark = high_water_mark(target, initial=initial).select("mark").scalar()

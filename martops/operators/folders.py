@@ -39,7 +39,7 @@ def resolve_roots(spark: SparkSession, folders: DataFrame, names: list[str]) ->
 
 
 def walk_down(
-    spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False, hops: int = 4
+    spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False, hops: int = 8
 ) -> DataFrame:
     """All folders reachable from ``start`` (folder_id, depth[, path]) by
     following children, each once at its smallest depth.

@@ -138,9 +138,11 @@ def element_sql_query(spark: SparkSession, folder: str) -> DataFrame:
     return _elements_with_sql(spark, folder).select("dashboard_id", "element_id", "sql", "sql_error")
 
 
-def _lineage(spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None) -> DataFrame:
+def _lineage(
+    spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None, ordered: list[str] | None = None
+) -> DataFrame:
     with_sql = _elements_with_sql(spark, folder, elements)
-    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match)
+    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match, ordered)
 
 
 def mart_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,10 +195,12 @@ def dashboard_snapshot(spark: SparkSession, folder: str, export: DataFrame, subt
     return creators.select("dashboard_id", F.col("title").alias("dashboard_name"), "creator")
 
 
-def element_snapshot(spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame) -> DataFrame:
+def element_snapshot(
+    spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame, ordered: list[str] | None = None
+) -> DataFrame:
     """Elements of the snapshot dashboards with models, views and mart lineage."""
     dash = export.join(snapshot.select(F.col("dashboard_id").alias("id")), "id", "left_semi")
-    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash))
+    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash), ordered)
     return lin.select(
         "dashboard_id", "element_id", "element_title",
         F.col("models").alias("element_model"), F.col("views").alias("element_view"),
@@ -243,6 +247,7 @@ def sync_once(
     run: str,
     step: int,
     with_elements: bool = True,
+    ordered: list[str] | None = None,
 ) -> CatalogState:
     """One catalog sync: merge and retire dashboards, purge their alerts, stage
     and merge elements (elements of retired dashboards retire too), purge
@@ -254,7 +259,7 @@ def sync_once(
     d_alerts = cat.purge_retired(state.dashboard_alerts, dash, "dashboard_id", "dashboard_id")
     if not with_elements:
         return CatalogState(dash, state.elements, d_alerts, state.element_alerts)
-    el_snap = element_snapshot(spark, folder, export, snap)
+    el_snap = element_snapshot(spark, folder, export, snap, ordered)
     els = stage_and_merge_elements(spark, state.elements, el_snap, now, f"{run}/element_stage", f"{run}/elements/{step}")
     e_alerts = cat.purge_retired(state.element_alerts, els, "alert_element_id", "element_id")
     d_alerts.write.mode("overwrite").parquet(f"{run}/dashboard_alerts/{step}")
@@ -285,12 +290,13 @@ def sync_exports(
         return state
     subtree = fld.folder_subtree(spark, folders, roots)
     dashboards = _t(spark, folder, "bi_dashboards")
+    ordered = cat.inline_names(cat.registered_names(_t(spark, folder, "data_marts"))) if with_elements else None
     times = dashboards.select("exported_at").distinct()
     if times.limit(MAX_EXPORTS + 1).count() > MAX_EXPORTS:
         raise ValueError("too many exports to replay")
     for step, row in enumerate(times.orderBy("exported_at").collect()):
         export = cat.export_at(dashboards, row.exported_at)
-        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements)
+        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements, ordered)
     return state
 
 

@@ -22,7 +22,7 @@ from martops.operators.events import (
     latest_per_id,
     normalize_events,
     replace_by_key,
-    stage_batch,
+    stage_events,
     valid_events,
 )
 from martops.session import new_run_dir, read_table
@@ -70,7 +70,7 @@ def event_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_event_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid fetched events at or after the cursor, one row per id."""
-    return stage_batch(_pages(spark, folder), _target(spark, folder), initial=INITIAL_MARK)
+    return stage_events(_pages(spark, folder), _target(spark, folder), initial=INITIAL_MARK)
 
 
 def replace_events_by_id(spark: SparkSession, folder: str) -> DataFrame:

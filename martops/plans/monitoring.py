@@ -4,12 +4,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martops.operators.monitor import active_runs, failed_tasks, last_task_per_run, overdue_runs
-from martops.session import read_table
+from martops.operators.monitor import (
+    ALERT_CHANNEL,
+    active_runs,
+    failed_tasks,
+    last_task_per_run,
+    overdue_runs,
+    run_alert_text,
+)
+from martops.operators.quality import QUALITY_CHANNEL
+from martops.plans.quality import quality_alert_messages
+from martops.session import new_run_dir, read_table
 
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 THRESHOLD = dt.timedelta(minutes=20)
@@ -92,8 +102,6 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str, rel_error: f
     running sum, and its midpoint is within ``a`` of every value in it. The
     state per pipeline is one count per occupied bucket, whatever its size.
     """
-    import math
-
     gamma = (1 + rel_error) / (1 - rel_error)
     log_gamma = math.log(gamma)
     runs = _finished(read_table(spark, folder, "dag_runs")).select("dag_id", _duration_seconds().alias("d"))
@@ -103,8 +111,6 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str, rel_error: f
         .otherwise(F.signum("d").cast("long") * (F.ceil(F.log(F.abs(F.col("d"))) / F.lit(log_gamma)) + F.lit(1 << 20)))
     )
     hist = runs.groupBy("dag_id", bucket.alias("b")).count()
-    from pyspark.sql import Window
-
     w = Window.partitionBy("dag_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.select(
         "dag_id", "b", "count", F.sum("count").over(w).alias("cum"), F.sum("count").over(Window.partitionBy("dag_id")).alias("n")
@@ -127,9 +133,6 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str, rel_error: f
 
 def outbox_rows(overdue: DataFrame, failures: DataFrame, quality_msgs: DataFrame) -> DataFrame:
     """Every alert of one monitoring pass as (kind, ref, channel, text)."""
-    from martops.operators.monitor import ALERT_CHANNEL, run_alert_text
-    from martops.operators.quality import QUALITY_CHANNEL
-
     o = overdue.select(
         F.lit("overdue").alias("kind"), F.col("run_key").cast("string").alias("ref"),
         F.lit(ALERT_CHANNEL).alias("channel"), run_alert_text("overdue").alias("text"),
@@ -152,9 +155,6 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
 
 def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Run one monitoring pass and append all its alerts to a fresh outbox."""
-    from martops.plans.quality import quality_alert_messages
-    from martops.session import new_run_dir
-
     run = new_run_dir(spark, "alert_outbox")
     rows = outbox_rows(
         monitor_overdue_runs(spark, folder), task_failure_alerts(spark, folder), quality_alert_messages(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martops.operators.checks import duplicate_keys, live_duplicates
 from martops.operators.events import valid_events
 from martops.operators.quality import (
+    ERROR_TYPE,
     Source,
     bundled_assertions,
     check_specs as registry_specs,
@@ -119,8 +120,6 @@ def run_sql_assertions(spark: SparkSession, folder: str) -> DataFrame:
 def impacted(results: DataFrame, lineage: DataFrame) -> DataFrame:
     """Live dashboards and elements reading a mart whose check failed, with
     the error type of that check (one row per distinct combination)."""
-    from martops.operators.quality import ERROR_TYPE
-
     failed = results.where(F.col("passed") == F.lit(False)).select(
         "mart_name",
         F.when(F.col("check") == "duplicates", F.lit(ERROR_TYPE["duplicates"]))

@@ -115,6 +115,8 @@ def test_lineage_substring_and_token(spark):
     marts = spark.createDataFrame([("ORDERS", 1), ("orders", 2), ("ORDERS_DAILY", 3)], "mart_name string, position int")
     names = cat.registered_names(marts)
     sub = cat.substring_lineage(queries.select("query_id", "sql"), names).first().marts
+    sub_listed = cat.substring_lineage(queries.select("query_id", "sql"), names, cat.inline_names(names)).first().marts
+    assert list(sub_listed) == list(sub)
     tok = cat.token_lineage(queries.select("query_id", "sql"), names).first().marts
     joined = cat._joined_substring_lineage(queries.select("query_id", "sql"), names).first().marts
     assert list(sub) == ["ORDERS", "ORDERS_DAILY"] == list(joined)
