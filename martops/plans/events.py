@@ -201,6 +201,36 @@ def approx_daily_recipients(spark: SparkSession, folder: str, rsd: float = 0.004
     ).where(F.col("day").isNotNull())
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected pages and event objects per sending domain and reason, for
+    watching the health of the event feed."""
+    pages = _pages(spark, folder)
+    rejected = pages_src.invalid_event_pages(pages)
+    domains = pages.select("page_id", "domain")
+    j = rejected.join(domains, "page_id")
+    return j.groupBy("domain", "reason").agg(
+        F.count_if(F.col("pos").isNull()).alias("pages"),
+        F.count_if(F.col("pos").isNotNull()).alias("entries"),
+    )
+
+
+def event_visibility_delay(spark: SparkSession, folder: str, accuracy: int = 100_000) -> DataFrame:
+    """How late events become visible to polling: per sending domain and UTC
+    day of the event, the number of distinct events and the median and 95th
+    percentile of seconds from the event time to the first fetch holding it.
+    One aggregation per step (first fetch per event id, then a quantile
+    sketch per day), both partial on the map side."""
+    fetched = valid_events(_pages(spark, folder), keep=("domain", "fetched_at"))
+    first = fetched.groupBy("domain", "id").agg(
+        F.min("timestamp").alias("timestamp"), F.min("fetched_at").alias("first_fetch")
+    )
+    delay = (F.unix_micros(F.col("first_fetch").cast("timestamp")) - F.unix_micros(F.col("timestamp").cast("timestamp"))) / F.lit(1e6)
+    per = first.select("domain", F.to_date("timestamp").alias("day"), delay.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
+    return per.groupBy("domain", "day").agg(F.count(F.lit(1)).alias("events"), q.alias("_q")).select(
+        "domain", "day", "events", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds")
+    )
+
 # Reference SQL (DuckDB) for the queries above, over tables registered as views.
 BLANK_EVENT_FIELDS_SQL = """
 SELECT id, coalesce(url, '') AS url, coalesce(ip, '') AS ip FROM mail_events

@@ -42,7 +42,9 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     fewer partitions than the cluster has task slots (one large file holding
     many documents); large inputs already arrive in enough partitions and are
     left as they are, without a shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
+        return df
+    return df.repartition(slots) if partitions < slots else df

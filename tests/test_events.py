@@ -196,3 +196,30 @@ def test_flatten_laws_and_replace_by_id(spark, data_dir, name):
     want = [r for r in target if r[0] not in batch_ids] + [r[2:] for r in rows]
     got = [tuple(r) for r in events.replace_events_by_id(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_quarantine_summary_and_visibility_delay(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    rows, bad = brute.event_rows(folder)
+    pages = {p["page_id"]: p for p in brute.table(folder, "event_pages")}
+    want = {}
+    for pid, pos, reason in bad:
+        c = want.setdefault((pages[pid]["domain"], reason), [0, 0])
+        c[0 if pos is None else 1] += 1
+    got = {(r.domain, r.reason): [r.pages, r.entries] for r in events.quarantine_summary(spark, folder).collect()}
+    assert got == want
+    first = {}
+    for r in rows:
+        key = (pages[r[0]]["domain"], r[2])
+        ts, fa = first.get(key, (r[7], pages[r[0]]["fetched_at"]))
+        first[key] = (min(ts, r[7]), min(fa, pages[r[0]]["fetched_at"]))
+    per = {}
+    for (domain, _), (ts, fa) in first.items():
+        per.setdefault((domain, ts.date()), []).append((fa - ts).total_seconds())
+    for r in events.event_visibility_delay(spark, folder).collect():
+        ds = sorted(per[(r.domain, r.day)])
+        assert r.events == len(ds)
+        for q, est in ((0.5, r.p50_seconds), (0.95, r.p95_seconds)):
+            k = next(i for i in range(len(ds)) if (i + 1) / len(ds) >= q)
+            assert abs(est - ds[k]) <= 1e-6 + 0.01 * abs(ds[k])
