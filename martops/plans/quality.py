@@ -21,11 +21,9 @@ from martops.operators.quality import (
 )
 from martops.session import new_run_dir, read_table
 
-# Tables of this warehouse folder that registry rows may name as marts.
-WAREHOUSE_TABLES = (
-    "mail_events", "event_pages", "data_marts", "bi_folders", "bi_dashboards", "bi_users",
-    "employees", "bi_queries", "dags", "dag_runs", "task_instances", "web_pages",
-)
+# The mart tables of this warehouse folder; a registry row names one by its
+# upper-cased table name.
+MART_TABLES = ("mail_events", "dag_runs", "task_instances", "employees", "bi_dashboards")
 SUITE_AS_OF = dt.date(2026, 11, 28)
 MENTION = "@dq-team"
 
@@ -79,8 +77,8 @@ def duplicate_live_employees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_marts(spark: SparkSession, folder: str) -> dict:
-    """Mart name -> loader for every warehouse table in the folder."""
-    return {t.upper(): (lambda t=t: read_table(spark, folder, t)) for t in WAREHOUSE_TABLES}
+    """Mart name -> loader for every mart table in the folder."""
+    return {t.upper(): (lambda t=t: read_table(spark, folder, t)) for t in MART_TABLES}
 
 
 def warehouse_sources(spark: SparkSession, folder: str) -> dict:
@@ -130,10 +128,17 @@ def impacted(results: DataFrame, lineage: DataFrame) -> DataFrame:
 
 
 def impacted_dashboards(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed mart checks traced to the live dashboards and elements reading them."""
+    """Failed mart checks traced to the live dashboards and elements reading
+    them; the dashboard and element alert tables are written beside them."""
     from martops.plans.catalog import mart_lineage
 
-    return impacted(run_quality_suite(spark, folder), mart_lineage(spark, folder))
+    run = new_run_dir(spark, "impacted_dashboards")
+    impacted(run_quality_suite(spark, folder), mart_lineage(spark, folder)).write.parquet(f"{run}/impacts")
+    impacts = spark.read.parquet(f"{run}/impacts")
+    dash, els = bi_alert_tables(impacts)
+    dash.write.parquet(f"{run}/dashboard_alerts")
+    els.write.parquet(f"{run}/element_alerts")
+    return impacts
 
 
 def bi_alert_tables(impacts: DataFrame) -> tuple[DataFrame, DataFrame]:

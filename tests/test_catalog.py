@@ -160,3 +160,26 @@ def test_whole_catalog_sync_counts(spark, sf001):
     impacts = quality.impacted_dashboards(spark, sf001).collect()
     live_alerts = {(r.dashboard_id, r.mart_name, r.error_type) for r in impacts if r.dashboard_id not in retired_d}
     assert got["dashboard_alerts"][0] == len(live_alerts)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_unreachable_folders_match_parent_chains(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    rows = {f["id"]: f for f in brute.table(folder, "bi_folders")}
+    want = {}
+    for fid in rows:
+        seen, cur = set(), fid
+        while True:
+            if cur in seen:
+                want[fid] = "loop"
+                break
+            seen.add(cur)
+            parent = rows[cur]["parent_id"]
+            if parent is None:
+                break
+            if parent not in rows:
+                want[fid] = "orphan"
+                break
+            cur = parent
+    got = {r.folder_id: r.reason for r in catalog.unreachable_folders(spark, folder).collect()}
+    assert got == want
