@@ -84,9 +84,8 @@ def unreachable_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboards_in_subtree(spark: SparkSession, folder: str, roots: list[str] = LISTING_ROOTS) -> DataFrame:
     """Latest-export dashboards whose folder lies in the roots' subtree."""
-    sub = fld.folder_subtree(spark, _t(spark, folder, "bi_folders"), roots).select(F.col("folder_id"))
-    latest = cat.latest_export(_t(spark, folder, "bi_dashboards"))
-    return latest.join(sub, "folder_id", "left_semi").select(F.col("id").alias("dashboard_id"), "title")
+    sub = fld.folder_subtree(spark, _t(spark, folder, "bi_folders"), roots)
+    return cat.dashboards_in_folders(cat.latest_export(_t(spark, folder, "bi_dashboards")), sub)
 
 
 # ---- creators ------------------------------------------------------------
