@@ -1,20 +1,20 @@
 """Continuous event loading with Structured Streaming.
 
 Raw API pages arrive as Parquet files in a landing folder. Each micro-batch
-quarantines rejected pages and entries, keeps one row per event id, and
-writes the next version of the event table to ``<output>/state/<batch_id>``:
+quarantines rejected pages and entries and merges the valid events into a
+day-partitioned event table kept under ``<output>/table``:
 
 * rows of the starting table whose id no loaded event carries stay as they are;
 * each id carried by loaded events keeps the row with the greatest timestamp
   (ties broken as in the batch loader), across all batches so far.
 
-The state carries a ``loaded`` flag to tell fetched rows from starting rows;
-``read_state`` drops it. A replayed batch rewrites only its own version, so a
-stop and restart neither loses nor doubles events, and the result does not
+A ``loaded`` flag tells fetched rows from starting rows; ``read_state`` drops
+it. Only the day partitions that hold an id of the batch or receive a row are
+rewritten (staged, then dynamically overwritten), so a batch costs in
+proportion to its own size. The merge is idempotent, so a batch replayed
+after a stop rewrites the same partitions the same way; the result does not
 depend on how pages were split into batches. There is no cursor: late events
-are loaded too. Each batch rewrites the whole table; for very large tables a
-table format with MERGE (or bucketed rewrites of touched ids) keeps that cost
-proportional to the batch.
+are loaded too.
 """
 
 from __future__ import annotations
@@ -23,46 +23,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martops.operators.events import EVENT_COLUMNS, latest_per_id, valid_events
+from martops.operators.events import DAY_COL, EVENT_COLUMNS, latest_per_id, valid_events
 from martops.sources.event_pages import PAGE_SCHEMA, invalid_event_pages
 
 
-def _version(output: str, batch_id: int) -> str:
-    return f"{output}/state/{batch_id:012d}"
-
-
-def state_path(output: str, batch_id: int) -> str:
-    return _version(output, batch_id)
+def initialize_table(initial: DataFrame, output: str) -> None:
+    """Write the starting table as the day-partitioned state (rows not loaded)."""
+    (
+        initial.select(*EVENT_COLUMNS)
+        .withColumn("loaded", F.lit(False))
+        .withColumn(DAY_COL, F.to_date("timestamp"))
+        .write.mode("overwrite")
+        .partitionBy(DAY_COL)
+        .parquet(f"{output}/table")
+    )
 
 
 def merge_loaded(previous: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Next state from the previous state (with ``loaded``) and fetched rows."""
+    """Next content of the touched partitions: previous rows (with ``loaded``
+    and ``day``) of those partitions without the fetched ids, plus the best
+    row per fetched id among its earlier loaded rows and the fetched rows."""
     ids = fetched.select("id").dropDuplicates()
     untouched = previous.join(ids, "id", "left_anti")
     rivals = previous.where("loaded").join(ids, "id", "left_semi").select(*EVENT_COLUMNS)
-    best = latest_per_id(rivals.unionByName(fetched.select(*EVENT_COLUMNS))).withColumn("loaded", F.lit(True))
-    return untouched.unionByName(best)
+    best = latest_per_id(rivals.unionByName(fetched.select(*EVENT_COLUMNS)))
+    best = best.withColumn("loaded", F.lit(True)).withColumn(DAY_COL, F.to_date("timestamp"))
+    return untouched.unionByName(best.select(*untouched.columns))
 
 
-def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, initial: DataFrame, output: str) -> None:
-    """Load one micro-batch of pages into a new state version."""
+def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output: str) -> None:
+    """Load one micro-batch of pages into the partitioned event table."""
     invalid_event_pages(pages).write.mode("overwrite").parquet(f"{output}/quarantine/{batch_id:012d}")
-    if batch_id == 0:
-        previous = initial.select(*EVENT_COLUMNS).withColumn("loaded", F.lit(False))
-    else:
-        previous = spark.read.parquet(_version(output, batch_id - 1))
     fetched = valid_events(pages).select(*EVENT_COLUMNS)
-    merge_loaded(previous, fetched).write.mode("overwrite").parquet(_version(output, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{output}/current")
+    stage = f"{output}/stage/{batch_id:012d}"
+    fetched.write.mode("overwrite").parquet(f"{stage}/fetched")
+    fetched = spark.read.parquet(f"{stage}/fetched")
+    table = spark.read.parquet(f"{output}/table")
+    ids = fetched.select("id").dropDuplicates()
+    holding = table.select("id", DAY_COL).join(ids, "id", "left_semi").select(DAY_COL)
+    arriving = fetched.select(F.to_date("timestamp").alias(DAY_COL))
+    days = [r[0] for r in holding.unionByName(arriving).dropDuplicates().collect()]
+    if not days:
+        return
+    previous = table.where(F.col(DAY_COL).isin(days))
+    merge_loaded(previous, fetched).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{stage}/partitions")
+    (
+        spark.read.parquet(f"{stage}/partitions")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_COL)
+        .parquet(f"{output}/table")
+    )
 
 
 def start_event_stream(
-    spark: SparkSession, landing: str, initial: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the continuous event load."""
+    """Start (or resume from ``checkpoint``) the continuous event load into
+    ``<output>/table``, which ``initialize_table`` must have created."""
     pages = spark.readStream.schema(PAGE_SCHEMA).parquet(landing)
     writer = pages.writeStream.foreachBatch(
-        lambda df, batch_id: process_batch(spark, df, batch_id, initial, output)
+        lambda df, batch_id: process_batch(spark, df, batch_id, output)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -70,5 +91,4 @@ def start_event_stream(
 
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """The current event table written by the stream."""
-    current = spark.read.parquet(f"{output}/current").first()
-    return spark.read.parquet(_version(output, current.batch_id)).select(*EVENT_COLUMNS)
+    return spark.read.parquet(f"{output}/table").select(*EVENT_COLUMNS)

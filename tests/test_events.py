@@ -223,3 +223,21 @@ def test_quarantine_summary_and_visibility_delay(spark, data_dir, name):
         for q, est in ((0.5, r.p50_seconds), (0.95, r.p95_seconds)):
             k = next(i for i in range(len(ds)) if (i + 1) / len(ds) >= q)
             assert abs(est - ds[k]) <= 1e-6 + 0.01 * abs(ds[k])
+
+
+def test_in_place_load_rewrites_only_touched_days(spark, sf001, tmp_path):
+    from martops.operators.events import partition_by_day, replace_by_id_in_place
+
+    table = str(tmp_path / "events")
+    target = spark.read.parquet(f"{sf001}/mail_events.parquet")
+    partition_by_day(target, table)
+    before = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "events").iterdir() if p.is_dir()}
+    one = target.orderBy("timestamp").limit(1).collect()[0]
+    batch = spark.createDataFrame([one], target.schema).withColumn("event", F.lit("replaced"))
+    replace_by_id_in_place(spark, table, batch, str(tmp_path / "stage"))
+    after = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "events").iterdir() if p.is_dir()}
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed == {f"day={one.timestamp.date()}"}
+    got = spark.read.parquet(table)
+    assert got.where(F.col("id") == one.id).select("event").distinct().collect()[0][0] == "replaced"
+    assert got.count() == target.where(F.col("id") != one.id).count() + 1
