@@ -165,8 +165,13 @@ def replace_by_id_in_place(
 
 
 def partition_by_day(events: DataFrame, table_path: str) -> None:
-    """Write an event table as a day-partitioned Parquet table."""
-    events.withColumn(DAY_COL, F.to_date("timestamp")).write.mode("overwrite").partitionBy(DAY_COL).parquet(table_path)
+    """Write an event table as a day-partitioned Parquet table.
+
+    Rows are range-partitioned on (day, id) first, so each task writes a
+    contiguous run of days (few files per day) and a busy day is still split
+    over several tasks."""
+    dated = events.withColumn(DAY_COL, F.to_date("timestamp"))
+    dated.repartitionByRange(DAY_COL, "id").write.mode("overwrite").partitionBy(DAY_COL).parquet(table_path)
 
 
 def high_water_mark_by_day(target: DataFrame, initial: dt.datetime | None = None) -> DataFrame:
