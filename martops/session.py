@@ -7,6 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_fallback_dir: str | None = None
+
+
+def use_fallback_work_dir(path: str) -> None:
+    """Name a folder to use when a session has no ``spark.checkpoint.dir``
+    (for single-machine runs such as tests; clusters set the session option)."""
+    global _fallback_dir
+    _fallback_dir = path
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -16,6 +26,8 @@ def work_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = _fallback_dir
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return path.rstrip("/")
