@@ -90,9 +90,11 @@ def event_time(epoch: Column) -> Column:
     """Epoch seconds (possibly fractional) -> UTC wall time, rounded to the
     microsecond and then cut to the whole second. Independent of the session
     time zone."""
-    secs = F.floor(F.round(epoch.cast("double"), 6))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+    secs = F.floor(F.round(epoch.try_cast("double"), 6))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # Seconds outside years 1..9999 have no timestamp; they give NULL.
+    in_range = (secs > F.lit(-62135596800)) & (secs < F.lit(253402300800))
+    return F.when(in_range, start + F.make_dt_interval(secs=secs.try_cast("decimal(18,6)")))
 
 
 def rfc2822(ts: Column) -> Column:
