@@ -53,14 +53,18 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     return levels.withColumn("target", F.least(room, F.max("level").over(everyone) * F.col("weight"))).drop("level")
 
 
-def mix_sources(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add source_size, target and ``copies`` to ``rows`` (source, size, position).
-
-    ``position`` is the row's hash, 0 up to 2**40; ``targets`` has one row per
-    source (source, source_size, target). Whole multiples of a source are taken
-    with every row; the rest comes from the rows below the source's threshold,
-    set to where the sum comes nearest to the target. Rows with equal positions
-    are taken together; a source of size 0 takes nothing.
+def position(doc_id: Column, seed: int) -> Column:
+    """A row's fixed hash position, 0 up to 2 ** (LEVEL_BITS * LEVELS)."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
+
+
+def budget_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Where each source's budget runs out among ``rows`` (source, size, position).
+
+    ``targets`` has one row per source (source, source_size, target). Whole
+    multiples of a source are taken with every row; the rest comes from the rows
+    below the source's threshold, set to where the sum comes nearest to the
+    target. Rows with equal positions are taken together.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     rest = F.col("target") - whole * F.col("source_size")
@@ -86,29 +90,53 @@ def mix_sources(rows: DataFrame, targets: DataFrame) -> DataFrame:
             ),
             "mix-thresholds",
         )
-    final = state.select(F.col("source").alias("s"), "source_size", "target", "whole", "needed", "threshold", "edge")
-    joined = rows.join(final, F.col("source").eqNullSafe(F.col("s")))
     # What lies at the threshold itself is taken when that brings the sum nearer.
-    nearer = (F.col("position") == F.col("threshold")) & (F.col("edge") <= 2 * F.col("needed"))
-    copies = F.col("whole") + F.when((F.col("position") < F.col("threshold")) | nearer, 1).otherwise(0)
-    return joined.withColumn("copies", F.when(F.col("source_size") > 0, copies).otherwise(0).cast("int")).drop("s", "whole", "needed", "threshold", "edge")
+    upto = F.col("threshold") + F.when(F.col("edge") <= 2 * F.col("needed"), 1).otherwise(0)
+    return state.select("source", "source_size", "target", "whole", upto.alias("upto"))
+
 
+def copies_taken(rows: DataFrame, thresholds: DataFrame, place: Column) -> DataFrame:
+    """Pack ``rows`` into a struct ``row``, with source_size, target and ``copies`` beside it.
 
-def mix_documents(documents: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 5) -> DataFrame:
+    A source of size 0 gives no copies.
+    """
+    packed = rows.select(F.struct("*").alias("row"), place.alias("place"))
+    joined = packed.join(thresholds, F.col("row.source").eqNullSafe(F.col("source")))
+    copies = F.when(F.col("source_size") > 0, F.col("whole") + (F.col("place") < F.col("upto")).cast("int")).otherwise(0)
+    return joined.select("row", "source_size", "target", copies.cast("int").alias("copies"))
+
+
+def mix_thresholds(documents: DataFrame, share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sizes of all documents (doc_id, source, size, position), and the thresholds of their sources."""
+    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), position(F.col("doc_id"), seed).alias("position"))
+    rows = stored(rows, "mix-sizes")
+    sources = cycled_weights(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    return rows, budget_thresholds(rows, stored(source_targets(sources, share, most), "mix-targets"))
+
+
+def mix_sizes(documents: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 5) -> DataFrame:
     """doc_id, source, size, source_size, target, copies and taken for every document.
 
     Null and empty texts have size 0 and take nothing; a null source is a source
     of its own. Rows with one doc_id share their position, so reruns and
     repeated rows agree.
     """
-    position = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
-    rows = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), position.alias("position")), "mix-sizes")
-    sources = cycled_weights(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
-    mixed = mix_sources(rows, stored(source_targets(sources, share, most), "mix-targets"))
-    return mixed.withColumn("taken", F.col("size") * F.col("copies")).drop("position")
+    rows, thresholds = mix_thresholds(documents, share, most, seed)
+    mixed = copies_taken(rows, thresholds, F.col("position"))
+    return mixed.select("row.doc_id", "row.source", "row.size", "source_size", "target", "copies", (F.col("row.size") * F.col("copies")).alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 5) -> DataFrame:
+    """The mix itself: each row of ``documents`` as often as its source's target asks for.
+
+    Texts meet only the short table of thresholds and are not shuffled.
+    """
+    _, thresholds = mix_thresholds(documents, share, most, seed)
+    mixed = copies_taken(documents, thresholds, position(F.col("doc_id"), seed))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes."""
-    mixed = mix_documents(read_table(spark, folder, "documents"))
+    mixed = mix_sizes(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

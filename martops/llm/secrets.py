@@ -195,6 +195,8 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     All rows and columns stay; formats are learned from all texts first.
     """
     tokens = stored(documents.select(spans_column("text").alias("tokens")), "secret-tokens")
-    found = _with_spans(documents.withColumn("tokens", spans_column("text")), fit_formats(_examples(tokens)))
-    text = redacted("text", F.col("spans.start"), F.col("spans.end"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), spans_column("text").alias("tokens"))
+    found = _with_spans(rows, fit_formats(_examples(tokens)))
+    found = found.select("row", redacted("row.text", F.col("spans.start"), F.col("spans.end")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))

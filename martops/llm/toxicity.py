@@ -176,6 +176,12 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` without those that score as toxic."""
+    machine = fit_toxicity(documents, labels)
+    return documents.where(toxicity_score(machine, F.col("text")) < THRESHOLD)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     return score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
