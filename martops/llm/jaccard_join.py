@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from martops.llm import text_arrays as ta
 from martops.session import read_table, stored
@@ -86,7 +87,7 @@ def set_signatures(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return out
 
 
-@F.arrow_udf("struct<size:int,key:long>")
+@F.arrow_udf(StructType().add("size", IntegerType()).add("key", LongType()))
 def set_key(text: pa.Array) -> pa.Array:
     """Size of each text's shingle set, and a key that equal sets share."""
     sizes, keys = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
@@ -124,7 +125,7 @@ def _distinct(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found[new], np.searchsorted(owner[new], np.arange(len(texts.offsets)))
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(ArrayType(LongType()))
 def shingle_set(text: pa.Array) -> pa.Array:
     """The distinct shingle hashes of whole texts."""
     parts = list(_distinct(text))

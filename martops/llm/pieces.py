@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
@@ -30,9 +31,9 @@ _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 DROPOUT = 0.1
 VARIANTS = 2
 #: Remembered units per process and their greatest length.
-_REMEMBERED, _SHORT = 400_000, 32
+_REMEMBERED, _SHORT = 150_000, 32
 #: Texts that are encoded together.
-_TOGETHER = 512
+_TOGETHER = 256
 
 
 class Vocabulary(NamedTuple):
@@ -209,23 +210,6 @@ class Decoder:
         return SPACE.encode().join(part[1:] for part in whole.split(SPACE.encode())).decode()
 
 
-def pieces_column(vocabulary: Vocabulary, text: Column, seed: int, dropout: float = DROPOUT) -> Column:
-    """Piece ids of whole texts; an empty array for null and empty texts."""
-    encoders: list[Encoder] = []  # one per process, made there
-
-    @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(vocabulary, seed, dropout))
-        rows = []
-        for start in range(0, len(column), _TOGETHER):
-            rows += encoders[0].encode([value or "" for value in column.slice(start, _TOGETHER).to_pylist()])
-        offsets = np.concatenate(([0], np.cumsum([len(row) for row in rows], dtype=np.int64))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
-
-    return encode(text)
-
-
 def text_column(vocabulary: Vocabulary, pieces: Column) -> Column:
     """Texts from piece ids; null for null."""
     decoders: list[Decoder] = []
@@ -243,12 +227,23 @@ def encode_documents(documents: DataFrame, model_path: str, seed: int = 17, drop
     """doc_id, pieces, n_pieces and ``restored``: whether decoding gives the text again.
 
     Null and empty texts have no pieces and count as restored. Repeated rows are
-    encoded alike.
+    encoded alike. A few hundred texts are held at a time.
     """
     vocabulary = load_vocabulary(model_path)
-    encoded = documents.select("doc_id", "text", pieces_column(vocabulary, F.col("text"), seed, dropout).alias("pieces"))
-    restored = text_column(vocabulary, F.col("pieces")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), restored.alias("restored"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(vocabulary, seed, dropout), Decoder(vocabulary)
+        for batch in batches:
+            for start in range(0, len(batch), _TOGETHER):
+                part = batch.slice(start, _TOGETHER)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                rows = encoder.encode(texts)
+                sizes = np.array([len(row) for row in rows], np.int64)
+                pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(np.concatenate(rows)))
+                restored = [decoder.decode(row.tolist()) == text for row, text in zip(rows, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(sizes), pa.array(restored)], ["doc_id", "pieces", "n_pieces", "restored"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, pieces array<int>, n_pieces long, restored boolean")
 
 
 def tokenizer_model() -> str:

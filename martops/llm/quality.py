@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from martops.llm import text_arrays as ta
 from martops.llm.toxicity import held_out
@@ -163,7 +164,7 @@ def quality_score(model: QualityModel, statistics: Column) -> Column:
     return score(statistics)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def statistics_column(text: pa.Array) -> pa.Array:
     """``text_statistics`` as a column."""
     rows = text_statistics(text)

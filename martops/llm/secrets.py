@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from martops.llm import text_arrays as ta
 from martops.llm.automata import Automaton
@@ -34,7 +35,7 @@ _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _TOKEN_BYTES = np.array([chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_=-") for b in range(256)])
 _DIGIT_BYTES = np.array([48 <= b < 58 for b in range(256)])
 _HEX_BYTES = np.array([chr(b) in "0123456789abcdef" for b in range(256)])
-_SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
+_SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("value", StringType()))
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -175,7 +176,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts[:3], F.sha2(base, 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"), counts[3])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def redacted(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text with its spans, overlapping ones joined, replaced by ``[secret]``."""
     out = []
