@@ -77,9 +77,10 @@ def _see_around(batches: Iterator[pa.RecordBatch], size: int, most: int) -> Iter
         while waiting and (everything or waiting[0][0] + REACH <= dropped + len(ids)):
             place, query, vector = waiting.pop(0)
             seen = slice(max(0, place - REACH - dropped), place + REACH - dropped)
-            distance = np.sqrt(((vectors[seen].astype(np.float64) - vector.astype(np.float64)) ** 2).sum(axis=1))
+            near, rows = np.unique(ids[seen], return_index=True)  # a window may reach into the next tree
+            distance = np.sqrt(((vectors[seen][rows].astype(np.float64) - vector.astype(np.float64)) ** 2).sum(axis=1))
             best = np.argsort(distance, kind="stable")[:most]
-            out.append((np.full(len(best), query), ids[seen][best], distance[best]))
+            out.append((np.full(len(best), query), near[best], distance[best]))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "same_as", "score"])
 
