@@ -14,9 +14,45 @@ from __future__ import annotations
 import json
 
 
+class JsonObject(dict):
+    """A parsed object that remembers all its pairs, repeated keys too."""
+
+    def __init__(self, pairs: list) -> None:
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
+def pairs_of(value: dict):
+    """An object's pairs in text order."""
+    return value.pairs if isinstance(value, JsonObject) else value.items()
+
+
+class _Number(str):
+    """A number as its text."""
+
+
+def json_text(value) -> str:
+    """JSON text of a value parsed by ``item_texts``."""
+    if isinstance(value, JsonObject):
+        return "{" + ", ".join(f"{json.dumps(k)}: {json_text(v)}" for k, v in value.pairs) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(json_text, value)) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value)
+
+
+def item_texts(body: str | None) -> list[str] | None:
+    """The entries of a page body's ``items`` as JSON texts; None unless the body is one JSON object with such an array."""
+    try:
+        page = json.loads(body or "", object_pairs_hook=JsonObject, parse_int=_Number, parse_float=_Number)
+    except ValueError:
+        return None
+    items = page.get("items") if isinstance(page, JsonObject) else None
+    return [json_text(item) for item in items] if isinstance(items, list) else None
+
+
 def walk_pairs(obj: dict):
     """Yield (name, value, depth) for every key at any depth, pre-order."""
-    stack = [(iter(obj.items()), 0)]
+    stack = [(iter(pairs_of(obj)), 0)]
     while stack:
         items, depth = stack[-1]
         nxt = next(items, None)
@@ -26,7 +62,7 @@ def walk_pairs(obj: dict):
         key, value = nxt
         yield key, value, depth
         if isinstance(value, dict):
-            stack.append((iter(value.items()), depth + 1))
+            stack.append((iter(pairs_of(value)), depth + 1))
 
 
 def flatten_text(text: str | None, precedence: str = "last"):
@@ -38,7 +74,7 @@ def flatten_text(text: str | None, precedence: str = "last"):
     if text is None:
         return False, None, None
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, object_pairs_hook=JsonObject)
     except ValueError:
         return False, None, None
     if not isinstance(doc, dict):

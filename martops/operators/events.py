@@ -116,66 +116,3 @@ def append_batches(*dfs: DataFrame) -> DataFrame:
 
 
 DAY_COL = "day"
-MAX_TOUCHED_DAYS = 100_000
-
-
-def replace_by_id_in_place(
-    spark: SparkSession,
-    table_path: str,
-    batch: DataFrame,
-    stage_path: str,
-    id_horizon: dt.timedelta | None = None,
-) -> None:
-    """Replace rows by id in a day-partitioned Parquet event table, rewriting
-    only the day partitions that hold a batch id or receive a batch row.
-
-    1. find the days whose rows carry a batch id (a scan of the id column
-       only; with ``id_horizon`` just of the days from the batch's first day
-       minus the horizon, trusting that ids do not recur across a longer span);
-    2. stage the new content of those days: their rows without batch ids plus
-       the batch rows of those days;
-    3. overwrite exactly those partitions from the stage (dynamic partition
-       overwrite); every other partition is left untouched.
-    Re-running after a stop gives the same table: replacing by id is
-    idempotent, so partitions already rewritten are rewritten the same way.
-    """
-    target = spark.read.parquet(table_path)
-    rows = batch.select(*EVENT_COLUMNS).withColumn(DAY_COL, F.to_date("timestamp"))
-    ids = rows.select("id").dropDuplicates()
-    scope = target.select("id", DAY_COL)
-    if id_horizon is not None:
-        first_day = rows.agg(F.min(DAY_COL)).scalar()
-        scope = scope.where(F.col(DAY_COL) >= F.date_sub(first_day, id_horizon.days))
-    touched = scope.join(ids, "id", "left_semi").select(DAY_COL).unionByName(rows.select(DAY_COL)).dropDuplicates()
-    if touched.limit(MAX_TOUCHED_DAYS + 1).count() > MAX_TOUCHED_DAYS:
-        raise ValueError("batch touches too many day partitions; load it as a full rewrite")
-    days = [r[0] for r in touched.collect()]
-    if not days:
-        return
-    affected = target.where(F.col(DAY_COL).isin(days))
-    kept = affected.join(ids, "id", "left_anti")
-    kept.unionByName(rows.select(*kept.columns)).write.mode("overwrite").partitionBy(DAY_COL).parquet(stage_path)
-    (
-        spark.read.parquet(stage_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COL)
-        .parquet(table_path)
-    )
-
-
-def partition_by_day(events: DataFrame, table_path: str) -> None:
-    """Write an event table as a day-partitioned Parquet table.
-
-    Rows are range-partitioned on (day, id) first, so each task writes a
-    contiguous run of days (few files per day) and a busy day is still split
-    over several tasks."""
-    dated = events.withColumn(DAY_COL, F.to_date("timestamp"))
-    dated.repartitionByRange(DAY_COL, "id").write.mode("overwrite").partitionBy(DAY_COL).parquet(table_path)
-
-
-def high_water_mark_by_day(target: DataFrame, initial: dt.datetime | None = None) -> DataFrame:
-    """The cursor of a day-partitioned table: only the newest day partition is
-    read for the latest timestamp."""
-    last_day = target.agg(F.max(DAY_COL)).scalar()
-    return high_water_mark(target.where(F.col(DAY_COL) == last_day), initial=initial)

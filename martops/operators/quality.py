@@ -113,8 +113,7 @@ def _run_check(spec, check: str, marts: Mapping[str, Callable[[], DataFrame]], s
         n = _materialize_evidence(violations, _evidence_path(root, spec.position, spec.mart_name, check))
         return Verdict(spec.position, spec.mart_name, check, n == 0, n, None)
     except Exception as exc:  # one broken check must not stop the others
-        text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return fail(f"{type(exc).__name__}: {text}"[:1000])
+        return fail(f"{type(exc).__name__}: {exc}")
 
 
 def quality_suite(
@@ -125,19 +124,14 @@ def quality_suite(
     as_of: dt.date,
     evidence_root: str,
     max_parallel: int = 4,
-    max_specs: int = 100_000,
 ) -> DataFrame:
     """Run the duplicate and completeness check of every registry row.
 
-    Only the specs reach the driver (their number is checked first). Each
+    Only the specs reach the driver. Each
     check is an independent Spark plan; up to ``max_parallel`` run at once.
     Returns one verdict row per check: passed/violations, or an error text.
     """
-    specs_df = check_specs(registry)
-    if specs_df.limit(max_specs + 1).count() > max_specs:
-        raise ValueError(f"registry holds more than {max_specs} rows")
-    specs = specs_df.orderBy("position").collect()
-    jobs = [(s, c) for s in specs for c in ("duplicates", "missing")]
+    jobs = [(s, c) for s in check_specs(registry).orderBy("position").toLocalIterator() for c in ("duplicates", "missing")]
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         verdicts = list(pool.map(lambda j: _run_check(j[0], j[1], marts, sources, as_of, evidence_root), jobs))
     rows = [(v.position, v.mart_name, v.check, v.passed, v.violations, v.error) for v in verdicts]

@@ -23,7 +23,6 @@ SUBTREE_ROOTS = ["Analytics", "Archive", "Loop 00"]
 RESOLVE_NAMES = ["Shared", "Analytics", "Archive", "Nowhere", "Loop 00"]
 LISTING_ROOTS = ["Analytics", "Sales"]
 SYNC_ROOTS = ["Shared"]
-MAX_EXPORTS = 10_000
 
 STR_ARRAY = T.ArrayType(T.StringType())
 DASHBOARD_TABLE = T.StructType(
@@ -292,9 +291,7 @@ def sync_exports(
     dashboards = _t(spark, folder, "bi_dashboards")
     ordered = cat.inline_names(cat.registered_names(_t(spark, folder, "data_marts"))) if with_elements else None
     times = dashboards.select("exported_at").distinct()
-    if times.limit(MAX_EXPORTS + 1).count() > MAX_EXPORTS:
-        raise ValueError("too many exports to replay")
-    for step, row in enumerate(times.orderBy("exported_at").collect()):
+    for step, row in enumerate(times.orderBy("exported_at").toLocalIterator()):
         export = cat.export_at(dashboards, row.exported_at)
         state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements, ordered)
     return state

@@ -19,11 +19,8 @@ from martops.operators.events import (
     EVENT_COLUMNS,
     events_since,
     high_water_mark,
-    high_water_mark_by_day,
     latest_per_id,
     normalize_events,
-    partition_by_day,
-    replace_by_id_in_place,
     replace_by_key,
     stage_events,
     valid_events,
@@ -115,48 +112,14 @@ def ingest_events(
     return spark.read.parquet(output_path)
 
 
-def ingest_events_in_place(
-    spark: SparkSession,
-    pages: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    stage_path: str,
-    initial: dt.datetime | None = INITIAL_MARK,
-    id_horizon: dt.timedelta | None = None,
-) -> DataFrame:
-    """The incremental load into a day-partitioned event table, in place.
-
-    Rejected pages and entries are quarantined, the cursor is read from the
-    newest day partition, the batch (valid events from the cursor, one row per
-    id) is staged, and only the day partitions holding a batch id or receiving
-    a batch row are rewritten. The cost follows the batch, not the table.
-    """
-    entries = pages_src.entry_reason(pages_src.flattened_entries(pages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
-        pages_src.page_rejections(pages).unionByName(rejected).write.mode("overwrite").parquet(quarantine_path)
-        target = spark.read.parquet(table_path)
-        mark = high_water_mark_by_day(target, initial=initial).select("mark").scalar()
-        valid = normalize_events(entries.where(F.col("reason").isNull()))
-        latest_per_id(events_since(valid, mark)).write.mode("overwrite").parquet(f"{stage_path}/batch")
-    finally:
-        entries.unpersist()
-    batch = spark.read.parquet(f"{stage_path}/batch")
-    replace_by_id_in_place(spark, table_path, batch, f"{stage_path}/partitions", id_horizon)
-    return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
-
-
 def ingest_mail_events(spark: SparkSession, folder: str) -> DataFrame:
     """Run the incremental event load and return the table's next state.
 
-    The loaded table is first kept as a day-partitioned table in a fresh
-    folder (the layout the in-place load maintains); the load then rewrites
-    only the day partitions its batch touches."""
+    The loaded table stays as it is; the next state appears in one write. A run
+    that stops halfway therefore changes nothing, and the next run starts from
+    the same cursor."""
     run = new_run_dir(spark, "ingest_mail_events")
-    partition_by_day(_target(spark, folder), f"{run}/mail_events")
-    return ingest_events_in_place(
-        spark, _pages(spark, folder), f"{run}/mail_events", f"{run}/quarantine", f"{run}/stage"
-    )
+    return ingest_events(spark, _pages(spark, folder), _target(spark, folder), f"{run}/mail_events", f"{run}/quarantine", f"{run}/stage")
 
 
 def events_missing_from_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,16 +52,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before a Python step when the scan gives
-    fewer partitions than the cluster has task slots (one large file holding
-    many documents); large inputs already arrive in enough partitions and are
-    left as they are, without a shuffle."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
-        return df
-    return df.repartition(slots) if partitions < slots else df

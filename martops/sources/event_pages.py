@@ -1,18 +1,19 @@
 """Raw event API responses: validation and unpacking into event objects.
 
 A page is usable when its status code is 200 and its body is a JSON object
-whose ``items`` key holds an array. Parsing is JVM-side ``from_json`` with a
-fixed schema; each entry keeps its raw JSON text (key order included).
+whose ``items`` key holds an array. Bodies are parsed strictly, and each entry
+keeps its key order, repeated keys and number texts.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martops.functions.events import with_flat
-from martops.session import spread_for_python
+from martops.functions.json_walk import item_texts
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -26,19 +27,16 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
-_BODY_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def body_items(bodies: pa.Array) -> pa.Array:
+    """Each body's entries as JSON text; NULL for a body that is not one JSON object with an ``items`` array."""
+    return pa.array([item_texts(body) for body in bodies.to_pylist()], pa.list_(pa.string()))
 
 
 def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``items`` (array of raw entry texts, NULL unless usable) and ``usable``."""
-    # The JSON reader stops after the first value, so text after the closing
-    # brace is ruled out by requiring the trimmed body to end with it.
-    body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
-    items = F.when(
-        (F.col("status_code") == 200) & body.startswith("{") & body.endswith("}"),
-        F.from_json(F.col(body_col), _BODY_SCHEMA)["items"],
-    )
-    return pages.withColumn("items", items).withColumn("usable", F.col("items").isNotNull())
+    """Add ``items`` (array of entry texts, NULL unless usable) and ``usable``."""
+    body = F.when(F.col("status_code") == 200, F.col(body_col))
+    return pages.withColumn("items", body_items(body)).withColumn("usable", F.col("items").isNotNull())
 
 
 def unpack_event_pages(pages: DataFrame, body_col: str = "body", keep: tuple = ()) -> DataFrame:
@@ -65,7 +63,7 @@ def page_rejections(pages: DataFrame, body_col: str = "body") -> DataFrame:
 
 def flattened_entries(pages: DataFrame, keep: tuple = (), precedence: str = "last") -> DataFrame:
     """Usable entries with ``is_object`` and ``flat`` (name -> JSON text) added."""
-    return with_flat(spread_for_python(unpack_event_pages(pages, keep=keep)), "item", precedence)
+    return with_flat(unpack_event_pages(pages, keep=keep), "item", precedence)
 
 
 def entry_reason(flat_entries: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ def initialize_table(initial: DataFrame, output: str) -> None:
     )
 
 
+def _read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The partitioned state; its schema is stated, since a lone NULL day tells no type."""
+    kinds = {"timestamp": "timestamp_ntz"}
+    columns = [f"`{c}` {kinds.get(c, 'string')}" for c in EVENT_COLUMNS]
+    return spark.read.schema(", ".join([*columns, "loaded boolean", f"{DAY_COL} date"])).parquet(path)
+
+
 def merge_loaded(previous: DataFrame, fetched: DataFrame) -> DataFrame:
     """Next content of the touched partitions: previous rows (with ``loaded``
     and ``day``) of those partitions without the fetched ids, plus the best
@@ -58,17 +65,16 @@ def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output:
     stage = f"{output}/stage/{batch_id:012d}"
     fetched.write.mode("overwrite").parquet(f"{stage}/fetched")
     fetched = spark.read.parquet(f"{stage}/fetched")
-    table = spark.read.parquet(f"{output}/table")
+    table = _read_state(spark, f"{output}/table")
     ids = fetched.select("id").dropDuplicates()
     holding = table.select("id", DAY_COL).join(ids, "id", "left_semi").select(DAY_COL)
     arriving = fetched.select(F.to_date("timestamp").alias(DAY_COL))
-    days = [r[0] for r in holding.unionByName(arriving).dropDuplicates().collect()]
-    if not days:
-        return
-    previous = table.where(F.col(DAY_COL).isin(days))
+    days = holding.unionByName(arriving).dropDuplicates().select(F.col(DAY_COL).alias("touched"))
+    # Events without a usable time live in the partition of the NULL day.
+    previous = table.join(days, F.col(DAY_COL).eqNullSafe(F.col("touched")), "left_semi")
     merge_loaded(previous, fetched).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{stage}/partitions")
     (
-        spark.read.parquet(f"{stage}/partitions")
+        _read_state(spark, f"{stage}/partitions")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COL)
@@ -91,4 +97,4 @@ def start_event_stream(
 
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """The current event table written by the stream."""
-    return spark.read.parquet(f"{output}/table").select(*EVENT_COLUMNS)
+    return _read_state(spark, f"{output}/table").select(*EVENT_COLUMNS)

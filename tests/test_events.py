@@ -225,19 +225,18 @@ def test_quarantine_summary_and_visibility_delay(spark, data_dir, name):
             assert abs(est - ds[k]) <= 1e-6 + 0.01 * abs(ds[k])
 
 
-def test_in_place_load_rewrites_only_touched_days(spark, sf001, tmp_path):
-    from martops.operators.events import partition_by_day, replace_by_id_in_place
-
-    table = str(tmp_path / "events")
-    target = spark.read.parquet(f"{sf001}/mail_events.parquet")
-    partition_by_day(target, table)
-    before = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "events").iterdir() if p.is_dir()}
-    one = target.orderBy("timestamp").limit(1).collect()[0]
-    batch = spark.createDataFrame([one], target.schema).withColumn("event", F.lit("replaced"))
-    replace_by_id_in_place(spark, table, batch, str(tmp_path / "stage"))
-    after = {p.name: sorted(x.name for x in p.iterdir()) for p in (tmp_path / "events").iterdir() if p.is_dir()}
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert changed == {f"day={one.timestamp.date()}"}
-    got = spark.read.parquet(table)
-    assert got.where(F.col("id") == one.id).select("event").distinct().collect()[0][0] == "replaced"
-    assert got.count() == target.where(F.col("id") != one.id).count() + 1
+def test_load_stopped_before_its_commit_is_repeated(spark, sf001, tmp_path):
+    from martops.plans.events import ingest_events
+    from martops.session import read_table
+
+    pages, target = read_table(spark, sf001, "event_pages"), read_table(spark, sf001, "mail_events")
+    earlier = target.where("timestamp < timestamp_ntz'2026-11-16 00:00:00'")
+    earlier.write.parquet(str(tmp_path / "target"))
+    paths = [str(tmp_path / name) for name in ("next", "quarantine", "stage")]
+    load = lambda: sorted(map(str, ingest_events(spark, pages, spark.read.parquet(str(tmp_path / "target")), *paths).collect()))
+    whole = load()
+    for part in sorted((tmp_path / "next").glob("part-*"))[1:]:  # the output as a stop would leave it
+        part.unlink()
+    assert load() == whole and len(whole) > earlier.count()
+
+
