@@ -11,9 +11,8 @@ from pyspark.sql import types as T
 
 WAREHOUSE_MODEL = "warehouse"
 FALLBACK_EMAIL = "unknown@staff.corp.test"
-# Above this many registered mart names, substring lineage switches from an
-# inlined name array to a distributed substring join.
-MAX_INLINE_MARTS = 10_000
+# Mart names are looked up in SQL by their first characters, as many of these as fit.
+KEY_LENGTHS = (0, 1, 2, 4, 8, 16)
 TOKEN_PATTERN = "[A-Za-z0-9_]+"
 
 
@@ -24,6 +23,14 @@ def export_at(dashboards: DataFrame, when: Column | dt.datetime) -> DataFrame:
     return dashboards.where(F.col("exported_at") == when).dropDuplicates(["exported_at", "id"])
 
 
+def check_exports(dashboards: DataFrame) -> None:
+    """Raise ValueError if an export holds two different rows with one id."""
+    rows = dashboards.dropDuplicates().groupBy("exported_at", "id").count()
+    clash = rows.where("count > 1").first()
+    if clash:
+        raise ValueError(f"the export of {clash.exported_at} holds {clash['count']} different rows for dashboard {clash.id}")
+
+
 def latest_export(dashboards: DataFrame) -> DataFrame:
     """Dashboards of the latest export (greatest exported_at), repeats once."""
     return export_at(dashboards, dashboards.agg(F.max("exported_at")).scalar())
@@ -62,6 +69,15 @@ def element_sources(elements: DataFrame) -> DataFrame:
     return elements.withColumn("models", pick("model")).withColumn("views", pick("view"))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join of ``rows`` to ``table`` on ``key``. Rows without a key match
+    nothing; they are dealt out by the column ``spread``, so that many of them
+    do not land in one task."""
+    dealt = rows.withColumn("_dealt", F.coalesce(F.col(key), F.xxhash64(spread).cast("string")))
+    found = table.withColumnRenamed(key, "_key")
+    return dealt.join(found, (F.col("_dealt") == F.col("_key")) & F.col(key).isNotNull(), "left").drop("_dealt", "_key")
+
+
 def element_sql(elements: DataFrame, queries: DataFrame, model: str = WAREHOUSE_MODEL) -> DataFrame:
     """Add ``query_ref``, ``sql`` and ``sql_error`` for elements whose models
     include ``model``: the element's query_id, else its look's query id; a
@@ -72,7 +88,7 @@ def element_sql(elements: DataFrame, queries: DataFrame, model: str = WAREHOUSE_
     q = queries.select(
         F.col("query_id").alias("query_ref"), F.col("sql").alias("_sql"), F.col("failed").alias("_failed"), F.lit(True).alias("_found")
     )
-    joined = elements.withColumn("query_ref", ref).join(q, "query_ref", "left")
+    joined = look_up(elements.withColumn("query_ref", ref), q, "query_ref", "element_id")
     bad = F.col("query_ref").isNotNull() & (F.col("_found").isNull() | F.coalesce(F.col("_failed"), F.lit(False)))
     sql = F.when(F.col("query_ref").isNull(), F.lit("")).when(bad, F.lit("Error")).otherwise(F.coalesce("_sql", F.lit("")))
     return joined.withColumn("sql", sql).withColumn("sql_error", bad).drop("_sql", "_failed", "_found")
@@ -83,53 +99,36 @@ def registered_names(marts: DataFrame) -> DataFrame:
     return marts.dropDuplicates(["position"]).where(F.col("mart_name").isNotNull()).select("position", "mart_name")
 
 
-def inline_names(names: DataFrame) -> list[str] | None:
-    """Registered names in position order when there are at most
-    ``MAX_INLINE_MARTS`` of them (checked before collecting), else None."""
-    if names.limit(MAX_INLINE_MARTS + 1).count() > MAX_INLINE_MARTS:
-        return None
-    return [r.mart_name for r in names.orderBy("position").collect()]
-
-
-def _inline_substring_lineage(queries: DataFrame, ordered: list[str]) -> DataFrame:
-    """Per query_id, marts whose name occurs in the upper-cased SQL, matched
-    against a literal array of the (few) registered names."""
-    arr = F.array(*[F.lit(n) for n in ordered]).cast(T.ArrayType(T.StringType()))
-    up = F.upper(F.col("sql"))
-    return queries.select("query_id", F.filter(arr, lambda n: up.contains(n)).alias("marts"))
-
-
 def _ordered_names(matches: DataFrame, key: str) -> DataFrame:
     """Collapse (key, position, mart_name) matches into a position-ordered array."""
     agg = matches.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("position", "mart_name"))).alias("_m"))
     return agg.select(key, F.transform("_m", lambda s: s["mart_name"]).alias("marts"))
 
 
-def _joined_substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
-    """Exact substring lineage for any registry size: every substring of each
-    SQL text whose length is that of some name is equi-joined to the names."""
-    lengths = [r[0] for r in names.select(F.length("mart_name")).distinct().collect()]
-    up = queries.select("query_id", F.upper("sql").alias("u"))
-    grams = up.select(
-        "query_id", "u", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len")
-    ).select(
-        "query_id", "len", F.explode(F.sequence(F.lit(1), F.greatest(F.length("u") - F.col("len") + 1, F.lit(0)))).alias("i"), "u"
-    ).select("query_id", F.substring(F.col("u"), F.col("i"), F.col("len")).alias("mart_name")).dropDuplicates()
-    matches = grams.join(names, "mart_name")
-    return _ordered_names(matches, "query_id")
+def _with_all_queries(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """query_id and marts of every query, [] for those without a match."""
+    return queries.select("query_id").join(_ordered_names(matches, "query_id"), "query_id", "left").select(
+        "query_id", F.coalesce("marts", F.array().cast(T.ArrayType(T.StringType()))).alias("marts")
+    )
 
 
-def substring_lineage(queries: DataFrame, names: DataFrame, ordered: list[str] | None = None) -> DataFrame:
+def substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
     """query_id -> marts whose name occurs in the upper-cased SQL, in registry
     order. Each distinct query is matched once, not once per element.
-    ``ordered`` may pass the names already collected by ``inline_names``."""
-    ordered = ordered if ordered is not None else inline_names(names)
-    if ordered is not None:
-        return _inline_substring_lineage(queries, ordered)
-    matched = _joined_substring_lineage(queries, names)
-    return queries.select("query_id").join(matched, "query_id", "left").select(
-        "query_id", F.coalesce("marts", F.array().cast(T.ArrayType(T.StringType()))).alias("marts")
-    )
+
+    The text following each character is joined to the names on their first
+    characters; only names found that way are searched for in the whole text.
+    """
+    longest = KEY_LENGTHS[-1]
+    texts = queries.select("query_id", F.upper("sql").alias("text"))
+    windows = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))"), 1)
+    starts = texts.select("query_id", F.explode(F.array_append(windows, F.lit(""))).alias("start"))
+    keys = starts.select("query_id", F.explode(F.array_distinct(F.array(*[F.substring("start", 1, n) for n in KEY_LENGTHS]))).alias("key"))
+    fitting = F.greatest(*[F.when(F.length("mart_name") >= n, F.lit(n)) for n in KEY_LENGTHS], F.lit(0))
+    keyed = names.withColumn("key", F.col("mart_name").substr(F.lit(1), fitting))
+    candidates = keys.join(keyed, "key").select("query_id", "position", "mart_name").distinct()
+    matches = candidates.join(texts, "query_id").where(F.contains("text", "mart_name"))
+    return _with_all_queries(queries, matches.select("query_id", "position", "mart_name"))
 
 
 def token_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
@@ -138,43 +137,26 @@ def token_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
     tokens = queries.select(
         "query_id", F.explode(F.array_distinct(F.regexp_extract_all(F.upper("sql"), F.lit(TOKEN_PATTERN), 0))).alias("mart_name")
     )
-    matched = _ordered_names(tokens.join(names, "mart_name"), "query_id")
-    return queries.select("query_id").join(matched, "query_id", "left").select(
-        "query_id", F.coalesce("marts", F.array().cast(T.ArrayType(T.StringType()))).alias("marts")
-    )
+    return _with_all_queries(queries, tokens.join(names, "mart_name"))
 
 
-def mart_lineage(
-    elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring", ordered: list[str] | None = None
-) -> DataFrame:
+def mart_lineage(elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring") -> DataFrame:
     """Add ``marts`` to element rows carrying ``query_ref``, ``sql`` and
     ``sql_error``: [] on a SQL error, else the registered names matched in the
-    SQL (``match`` = 'substring' or 'token'). ``ordered`` may pass the names
-    already collected by ``inline_names``."""
+    SQL (``match`` = 'substring' or 'token')."""
     names = registered_names(marts)
     texts = queries.where(~F.col("failed") & F.col("sql").isNotNull()).select("query_id", "sql")
-    if match == "substring":
-        ordered = ordered if ordered is not None else inline_names(names)
-        by_query = substring_lineage(texts, names, ordered)
-    else:
-        by_query = token_lineage(texts, names)
+    by_query = substring_lineage(texts, names) if match == "substring" else token_lineage(texts, names)
     by_query = by_query.withColumnRenamed("query_id", "query_ref").withColumnRenamed("marts", "_marts")
     empty = F.array().cast(T.ArrayType(T.StringType()))
-    joined = elements_sql.join(by_query, "query_ref", "left")
-    # Elements without warehouse SQL hold '' and match no non-empty name.
-    if match != "substring":
-        blank = False
-    elif ordered is not None:
-        blank = "" in ordered
-    else:
-        blank = names.where(F.col("mart_name") == "").limit(1).count() > 0
-    no_sql = F.array(F.lit("")) if blank else empty
+    # Elements without warehouse SQL hold '', in which only an empty name occurs.
+    no_sql = names.where(F.col("mart_name") == "").agg(F.collect_list("mart_name")).scalar() if match == "substring" else empty
     marts_col = (
         F.when(F.col("sql_error"), empty)
         .when(F.col("query_ref").isNull(), no_sql)
         .otherwise(F.coalesce("_marts", empty))
     )
-    return joined.withColumn("marts", marts_col).drop("_marts")
+    return look_up(elements_sql, by_query, "query_ref", "element_id").withColumn("marts", marts_col).drop("_marts")
 
 
 def creator_emails(dashboards: DataFrame, users: DataFrame, employees: DataFrame, fallback: str = FALLBACK_EMAIL) -> DataFrame:
@@ -186,7 +168,7 @@ def creator_emails(dashboards: DataFrame, users: DataFrame, employees: DataFrame
     ).withColumn("_match", F.lit(True))
     u = users.select(F.col("id").alias("user_id"), F.col("display_name").alias("name"), F.lit(True).alias("_user"))
     d = dashboards.select(F.col("id").alias("dashboard_id"), "user_id", *[c for c in ("title",) if c in dashboards.columns])
-    joined = d.join(u, "user_id", "left").join(active, "name", "left")
+    joined = look_up(look_up(d, u, "user_id", "dashboard_id"), active, "name", "dashboard_id")
     creator = (
         F.when(F.col("_user").isNull(), F.array().cast(T.ArrayType(T.StringType())))
         .when(F.col("_match").isNull(), F.array(F.lit(fallback)))

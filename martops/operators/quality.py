@@ -153,6 +153,14 @@ def quality_alerts(results: DataFrame, mention: str) -> DataFrame:
     )
 
 
+def quality_outbox(messages: DataFrame) -> DataFrame:
+    """Alert messages as outbox rows (kind, ref, channel, text)."""
+    return messages.select(
+        F.lit("quality").alias("kind"), F.concat_ws(":", F.col("position").cast("string"), F.col("check")).alias("ref"),
+        F.lit(QUALITY_CHANNEL).alias("channel"), "text",
+    )
+
+
 def _truthy(value) -> bool:
     return bool(value)
 

@@ -137,11 +137,9 @@ def element_sql_query(spark: SparkSession, folder: str) -> DataFrame:
     return _elements_with_sql(spark, folder).select("dashboard_id", "element_id", "sql", "sql_error")
 
 
-def _lineage(
-    spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None, ordered: list[str] | None = None
-) -> DataFrame:
+def _lineage(spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None) -> DataFrame:
     with_sql = _elements_with_sql(spark, folder, elements)
-    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match, ordered)
+    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match)
 
 
 def mart_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,12 +192,10 @@ def dashboard_snapshot(spark: SparkSession, folder: str, export: DataFrame, subt
     return creators.select("dashboard_id", F.col("title").alias("dashboard_name"), "creator")
 
 
-def element_snapshot(
-    spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame, ordered: list[str] | None = None
-) -> DataFrame:
+def element_snapshot(spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Elements of the snapshot dashboards with models, views and mart lineage."""
     dash = export.join(snapshot.select(F.col("dashboard_id").alias("id")), "id", "left_semi")
-    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash), ordered)
+    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash))
     return lin.select(
         "dashboard_id", "element_id", "element_title",
         F.col("models").alias("element_model"), F.col("views").alias("element_view"),
@@ -214,28 +210,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def stage_and_merge_elements(
-    spark: SparkSession,
-    state: DataFrame,
-    snapshot: DataFrame,
-    now,
-    stage_path: str,
-    output_path: str,
-    skip_keys: tuple = ("dashboard_id", "element_id"),
+def stage_and_merge(
+    spark: SparkSession, state: DataFrame, snapshot: DataFrame, keys: list[str], now, stage_path: str, output_path: str
 ) -> DataFrame:
-    """Append the snapshot's not-yet-staged elements to the stage, merge the
-    whole stage into the element table (written to ``output_path``), then
-    clear the stage. A run stopped part-way resumes by skipping what is staged."""
-    stage_schema = T.StructType([f for f in ELEMENT_TABLE.fields if f.name not in ("updated_at", "replaced_at")])
+    """Append the snapshot's not-yet-staged rows to the stage, merge the whole
+    stage into the table (written to ``output_path``), then clear the stage.
+    A run stopped part-way resumes by skipping what is staged."""
+    stage_schema = T.StructType([f for f in state.schema.fields if f.name not in ("updated_at", "replaced_at")])
     staged = _read_or_empty(spark, stage_path, stage_schema)
-    todo = cat.skip_staged(snapshot.select(*stage_schema.names), staged, list(skip_keys))
+    todo = cat.skip_staged(snapshot.select(*stage_schema.names), staged, keys)
     todo.write.mode("append").parquet(stage_path)
     whole = spark.read.schema(stage_schema).parquet(stage_path)
-    cat.merge_snapshot(state, whole, ["dashboard_id", "element_id"], now).write.mode("overwrite").parquet(output_path)
+    cat.merge_snapshot(state, whole, keys, now).write.mode("overwrite").parquet(output_path)
     spark.createDataFrame([], stage_schema).write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(output_path)
 
 
+def _without_retired(alerts: DataFrame, table: DataFrame, alert_key: str, table_key: str, path: str) -> DataFrame:
+    """The alerts left after dropping those of retired rows, written to ``path``."""
+    cat.purge_retired(alerts, table, alert_key, table_key).write.mode("overwrite").parquet(path)
+    return alerts.sparkSession.read.parquet(path)
+
+
 def sync_once(
     spark: SparkSession,
     folder: str,
@@ -246,26 +242,21 @@ def sync_once(
     run: str,
     step: int,
     with_elements: bool = True,
-    ordered: list[str] | None = None,
 ) -> CatalogState:
-    """One catalog sync: merge and retire dashboards, purge their alerts, stage
-    and merge elements (elements of retired dashboards retire too), purge
-    element alerts. Tables are written under ``run`` per step."""
+    """One catalog sync: stage, merge and retire dashboards, purge their alerts,
+    then the same for elements (those of retired dashboards retire too).
+    Tables are written under ``run`` per step."""
     snap = dashboard_snapshot(spark, folder, export, subtree)
-    dash = cat.merge_snapshot(state.dashboards, snap, ["dashboard_id"], now)
-    dash.write.mode("overwrite").parquet(f"{run}/dashboards/{step}")
-    dash = spark.read.parquet(f"{run}/dashboards/{step}")
-    d_alerts = cat.purge_retired(state.dashboard_alerts, dash, "dashboard_id", "dashboard_id")
+    dash = stage_and_merge(spark, state.dashboards, snap, ["dashboard_id"], now, f"{run}/dashboard_stage", f"{run}/dashboards/{step}")
+    d_alerts = _without_retired(state.dashboard_alerts, dash, "dashboard_id", "dashboard_id", f"{run}/dashboard_alerts/{step}")
     if not with_elements:
         return CatalogState(dash, state.elements, d_alerts, state.element_alerts)
-    el_snap = element_snapshot(spark, folder, export, snap, ordered)
-    els = stage_and_merge_elements(spark, state.elements, el_snap, now, f"{run}/element_stage", f"{run}/elements/{step}")
-    e_alerts = cat.purge_retired(state.element_alerts, els, "alert_element_id", "element_id")
-    d_alerts.write.mode("overwrite").parquet(f"{run}/dashboard_alerts/{step}")
-    e_alerts.write.mode("overwrite").parquet(f"{run}/element_alerts/{step}")
-    return CatalogState(
-        dash, els, spark.read.parquet(f"{run}/dashboard_alerts/{step}"), spark.read.parquet(f"{run}/element_alerts/{step}")
+    el_snap = element_snapshot(spark, folder, export, snap)
+    els = stage_and_merge(
+        spark, state.elements, el_snap, ["dashboard_id", "element_id"], now, f"{run}/element_stage", f"{run}/elements/{step}"
     )
+    e_alerts = _without_retired(state.element_alerts, els, "alert_element_id", "element_id", f"{run}/element_alerts/{step}")
+    return CatalogState(dash, els, d_alerts, e_alerts)
 
 
 def sync_exports(
@@ -279,7 +270,8 @@ def sync_exports(
     """Sync every export in exported_at order, with now = its exported_at.
 
     If any root does not resolve to exactly one folder, the state is returned
-    unchanged (nothing is retired because of a lookup failure)."""
+    unchanged (nothing is retired because of a lookup failure). An export with
+    two different rows for one dashboard raises ValueError before any merge."""
     ensure_checkpoint_dir(spark)
     state = state or empty_state(spark)
     run = run or new_run_dir(spark, "catalog_sync")
@@ -289,11 +281,11 @@ def sync_exports(
         return state
     subtree = fld.folder_subtree(spark, folders, roots)
     dashboards = _t(spark, folder, "bi_dashboards")
-    ordered = cat.inline_names(cat.registered_names(_t(spark, folder, "data_marts"))) if with_elements else None
+    cat.check_exports(dashboards)
     times = dashboards.select("exported_at").distinct()
     for step, row in enumerate(times.orderBy("exported_at").toLocalIterator()):
         export = cat.export_at(dashboards, row.exported_at)
-        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements, ordered)
+        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements)
     return state
 
 

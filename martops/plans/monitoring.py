@@ -17,18 +17,17 @@ from martops.operators.monitor import (
     overdue_runs,
     run_alert_text,
 )
-from martops.operators.quality import QUALITY_CHANNEL
+from martops.operators.quality import quality_outbox
 from martops.plans.quality import quality_alert_messages
-from martops.session import new_run_dir, read_table
+from martops.session import new_run_dir, read_table, stored
+from martops.sources.tables import write_alerts
 
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 THRESHOLD = dt.timedelta(minutes=20)
 FINISHED = ("success", "failed")
 
 
-def monitor_overdue_runs(
-    spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, threshold: dt.timedelta = THRESHOLD
-) -> DataFrame:
+def late_runs(spark: SparkSession, folder: str, as_of: dt.datetime, threshold: dt.timedelta) -> DataFrame:
     """Runs still running ``threshold`` after their start, with their last task."""
     dags = read_table(spark, folder, "dags")
     runs = read_table(spark, folder, "dag_runs").select("id", "dag_id", "run_id", "state", "start_date")
@@ -40,12 +39,24 @@ def monitor_overdue_runs(
     )
 
 
-def task_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert row per failed task instance."""
+def monitor_overdue_runs(
+    spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF, threshold: dt.timedelta = THRESHOLD
+) -> DataFrame:
+    """Runs still running ``threshold`` after their start; each is announced by an alert."""
+    return _announced(late_runs(spark, folder, as_of, threshold), "overdue", "run_key")
+
+
+def failed_task_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per failed task instance."""
     tasks = read_table(spark, folder, "task_instances")
     return failed_tasks(tasks).select("id", "dag_id", "task_id", "execution_date", "try_number", "log_url")
 
 
+def task_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed task instances; each is announced by an alert."""
+    return _announced(failed_task_rows(spark, folder), "task_failed", "id")
+
+
 def runs_of_unknown_dags(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of pipelines missing from ``dags``, summarized per pipeline id."""
     runs = read_table(spark, folder, "dag_runs")
@@ -131,36 +142,26 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str, rel_error: f
     return per.select("dag_id", F.col("runs").cast("long").alias("runs"), mid("b50").alias("p50"), mid("b95").alias("p95"))
 
 
-def outbox_rows(overdue: DataFrame, failures: DataFrame, quality_msgs: DataFrame) -> DataFrame:
-    """Every alert of one monitoring pass as (kind, ref, channel, text)."""
-    o = overdue.select(
-        F.lit("overdue").alias("kind"), F.col("run_key").cast("string").alias("ref"),
-        F.lit(ALERT_CHANNEL).alias("channel"), run_alert_text("overdue").alias("text"),
-    )
-    f = failures.select(
-        F.lit("task_failed").alias("kind"), F.col("id").cast("string").alias("ref"),
-        F.lit(ALERT_CHANNEL).alias("channel"), run_alert_text("failed").alias("text"),
-    )
-    q = quality_msgs.select(
-        F.lit("quality").alias("kind"), F.concat_ws(":", F.col("position").cast("string"), F.col("check")).alias("ref"),
-        F.lit(QUALITY_CHANNEL).alias("channel"), F.col("text"),
-    )
-    return o.unionByName(f).unionByName(q)
+def run_outbox(rows: DataFrame, kind: str, ref: str) -> DataFrame:
+    """Alert rows (kind, ref, channel, text) about runs or tasks, ``ref`` being their id column."""
+    text = run_alert_text("overdue" if kind == "overdue" else "failed")
+    return rows.select(F.lit(kind).alias("kind"), F.col(ref).cast("string").alias("ref"), F.lit(ALERT_CHANNEL).alias("channel"), text.alias("text"))
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Append alert messages to the outbox table; delivery is the reader's job."""
-    alerts.write.mode("append").parquet(path)
+def _announced(rows: DataFrame, kind: str, ref: str) -> DataFrame:
+    """``rows``, after writing one alert for each to a fresh outbox."""
+    rows = stored(rows, f"monitor-{kind}")
+    write_alerts(run_outbox(rows, kind, ref), new_run_dir(rows.sparkSession, f"outbox-{kind}"))
+    return rows
 
 
 def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Run one monitoring pass and append all its alerts to a fresh outbox."""
-    run = new_run_dir(spark, "alert_outbox")
-    rows = outbox_rows(
-        monitor_overdue_runs(spark, folder), task_failure_alerts(spark, folder), quality_alert_messages(spark, folder)
-    )
-    write_alerts(rows, f"{run}/outbox")
-    return spark.read.parquet(f"{run}/outbox")
+    path = new_run_dir(spark, "alert_outbox")
+    late = run_outbox(late_runs(spark, folder, AS_OF, THRESHOLD), "overdue", "run_key")
+    failures = run_outbox(failed_task_rows(spark, folder), "task_failed", "id")
+    write_alerts(late.unionByName(failures).unionByName(quality_outbox(quality_alert_messages(spark, folder))), path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB) for the queries above, over tables registered as views.

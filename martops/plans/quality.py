@@ -16,10 +16,12 @@ from martops.operators.quality import (
     bundled_assertions,
     check_specs as registry_specs,
     quality_alerts,
+    quality_outbox,
     quality_suite,
     run_assertions,
 )
 from martops.session import new_run_dir, read_table
+from martops.sources.tables import write_alerts
 
 # The mart tables of this warehouse folder; a registry row names one by its
 # upper-cased table name.
@@ -37,14 +39,13 @@ def registry_check(
     spark: SparkSession, folder: str, mart_name: str, table: str, default_keys: list[str], default_scope: str | None
 ) -> DataFrame:
     """Duplicate-key check of one mart with the keys and row scope of its
-    registry row; the given defaults apply when the registry holds no single
-    usable row for the mart."""
+    registry row; the given defaults apply when the registry has no row for the
+    mart. A repeated or unusable row raises ValueError."""
     specs = registry_specs(read_table(spark, folder, "data_marts")).where(F.col("mart_name") == mart_name)
     rows = specs.limit(2).collect()
-    if len(rows) == 1 and rows[0].problem is None:
-        keys, scope = list(rows[0].keys), rows[0].predicate
-    else:
-        keys, scope = default_keys, default_scope
+    if rows and rows[0].problem is not None:
+        raise ValueError(f"registry row of {mart_name} is unusable: {rows[0].problem}")
+    keys, scope = (list(rows[0].keys), rows[0].predicate) if rows else (default_keys, default_scope)
     mart = read_table(spark, folder, table)
     out = duplicate_keys(mart, keys, scope)
     # Report the mart's own column names, whatever case the registry used.
@@ -87,9 +88,10 @@ def warehouse_sources(spark: SparkSession, folder: str) -> dict:
     return {"MAIL_EVENTS": Source(events.select("id", F.to_date("timestamp").alias("report_date")))}
 
 
-def run_quality_suite(spark: SparkSession, folder: str, evidence_root: str | None = None) -> DataFrame:
-    """Run every registry check; evidence of failed checks is written under a
-    fresh folder, and the verdicts are written as one results table."""
+def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every registry check. Evidence of failed checks, an alert for each of
+    them and one results table go to a folder of this run alone, so no evidence
+    of an earlier run outlives a check that passes now."""
     run = new_run_dir(spark, "quality_suite")
     results = quality_suite(
         spark,
@@ -97,10 +99,12 @@ def run_quality_suite(spark: SparkSession, folder: str, evidence_root: str | Non
         warehouse_marts(spark, folder),
         warehouse_sources(spark, folder),
         SUITE_AS_OF,
-        evidence_root or f"{run}/evidence",
+        f"{run}/evidence",
     )
-    results.write.mode("overwrite").parquet(f"{run}/results")
-    return spark.read.parquet(f"{run}/results")
+    results.write.parquet(f"{run}/results")
+    results = spark.read.parquet(f"{run}/results")
+    write_alerts(quality_outbox(quality_alerts(results, MENTION)), f"{run}/outbox")
+    return results
 
 
 def quality_alert_messages(spark: SparkSession, folder: str) -> DataFrame:

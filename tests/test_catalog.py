@@ -115,14 +115,36 @@ def test_lineage_substring_and_token(spark):
     marts = spark.createDataFrame([("ORDERS", 1), ("orders", 2), ("ORDERS_DAILY", 3)], "mart_name string, position int")
     names = cat.registered_names(marts)
     sub = cat.substring_lineage(queries.select("query_id", "sql"), names).first().marts
-    sub_listed = cat.substring_lineage(queries.select("query_id", "sql"), names, cat.inline_names(names)).first().marts
-    assert list(sub_listed) == list(sub)
     tok = cat.token_lineage(queries.select("query_id", "sql"), names).first().marts
-    joined = cat._joined_substring_lineage(queries.select("query_id", "sql"), names).first().marts
-    assert list(sub) == ["ORDERS", "ORDERS_DAILY"] == list(joined)
+    assert list(sub) == ["ORDERS", "ORDERS_DAILY"]
     assert list(tok) == ["ORDERS_DAILY"]
 
 
+def test_substring_lineage_finds_names_of_any_length(spark):
+    long = "A_NAME_LONGER_THAN_ONE_WINDOW"
+    names = ["", "Q", "É_1", "LINE\nBREAK", long, long + "_2", "A_NAME_LONGER_THAT_DIFFERS", "😀X", "Q", "%", "lower"]
+    texts = {"a": f"select q from {long.lower()}", "b": "é_1 😀x %", "c": "", "d": "line\nbreak", "e": None}
+    queries = spark.createDataFrame(list(texts.items()), "query_id string, sql string")
+    registry = spark.createDataFrame(list(enumerate(names)), "position int, mart_name string")
+    got = {r.query_id: r.marts for r in cat.substring_lineage(queries, registry).collect()}
+    assert got == {k: [n for n in names if t is not None and n in t.upper()] for k, t in texts.items()}
+
+
+def test_look_up_keeps_rows_without_a_key(spark):
+    rows = spark.createDataFrame([("1", "x"), ("2", None), ("3", "gone"), ("2", None)], "id string, ref string")
+    table = spark.createDataFrame([("x", 7), (None, 8)], "ref string, found int")
+    got = sorted((r.id, r.ref, r.found) for r in cat.look_up(rows, table, "ref", "id").collect())
+    assert got == [("1", "x", 7), ("2", None, None), ("2", None, None), ("3", "gone", None)]
+
+
+def test_an_export_with_two_rows_for_one_dashboard_is_refused(spark):
+    row = (NOW, "d1", "Sales")
+    schema = "exported_at timestamp_ntz, id string, title string"
+    cat.check_exports(spark.createDataFrame([row, row, (NOW + dt.timedelta(days=1), "d1", "Costs")], schema))
+    with pytest.raises(ValueError, match="d1"):
+        cat.check_exports(spark.createDataFrame([row, (NOW, "d1", "Costs")], schema))
+
+
 def test_merge_snapshot_upserts_revives_and_restamps(spark):
     old = dt.datetime(2026, 1, 1)
     target = spark.createDataFrame(
