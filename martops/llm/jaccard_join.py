@@ -8,8 +8,9 @@ many documents quote, are left out as far as the count of parts allows.
 
 Sets that share a signature are compared with one leading set of that bucket.
 What each has in common with the leader then bounds what any two of them can
-share, so a bucket of thousands needs few further comparisons and no link is
-lost.
+share. Only sets that are not connected by then and may still be similar are
+compared with each other, so a bucket of thousands needs few further comparisons
+and every group of connected sets is found whole.
 """
 
 from __future__ import annotations
@@ -173,8 +174,8 @@ def links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar sets which share a bucket.
 
     ``buckets`` has key and signature, ``sets`` key, size, shared (shingles that
-    other sets have too) and shingles. Two sets of which each is linked to their
-    bucket's leader are not compared again.
+    other sets have too) and shingles. Two sets that the links to their buckets'
+    leaders connect already are not compared again.
     """
     facts = buckets.join(sets.select("key", "size", "shared"), "key")
     leader = F.min(F.struct(F.col("size") - F.col("shared"), "key")).over(Window.partitionBy("signature"))
@@ -182,13 +183,18 @@ def links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = led.where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
     tested = _with_common(pairs, sets).join(sets.select(F.col("key").alias("a"), F.col("size").alias("size_a")), "a").join(sets.select(F.col("key").alias("b"), F.col("size").alias("size_b")), "b")
     tested = stored(tested.select("a", "b", "common", _alike(F.col("common"), F.col("size_a"), F.col("size_b")).alias("linked")), "jaccard-leaders")
-    members = led.where("key != leader").join(tested.select(F.col("a").alias("key"), F.col("b").alias("leader"), "common", "linked"), ["key", "leader"])
-    side = lambda x: members.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "size", "shared", "common", "linked")))
+    # Sets that meet under one leader do so in many buckets; they are paired once for all of these.
+    met = led.where("key != leader").groupBy("leader", "key", "size", "shared").agg(F.collect_set("signature").alias("met"))
+    members = met.join(tested.select(F.col("a").alias("key"), F.col("b").alias("leader"), "common", "linked"), ["key", "leader"])
+    joined = components(tested.where("linked").select("a", "b")).select(F.col("node").alias("key"), "component")
+    members = stored(members.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key")), "jaccard-members")
+    side = lambda x: members.select("leader", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "size", "shared", "common", "linked", "component", "met")))
     least, rest = F.least("common_a", "common_b"), F.least(F.col("shared_a") - F.col("common_a"), F.col("shared_b") - F.col("common_b"))
     # One of the two is not linked to the leader; a pair of such sets is taken once.
     once = ~F.col("linked_a") & (F.col("linked_b") | (F.col("key_a") < F.col("key_b")))
     possible = _alike(F.least(least + rest, "size_a", "size_b"), F.col("size_a"), F.col("size_b"))
-    others = side("a").join(side("b"), "signature").where(once & possible)
+    apart = (F.col("component_a") != F.col("component_b")) & once & possible & F.arrays_overlap("met_a", "met_b")
+    others = side("a").where("not linked_a").join(side("b"), "leader").where(apart)
     others = stored(others.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "size_a", "size_b").distinct(), "jaccard-others")
     more = _with_common(others, sets).where(_alike(F.col("common"), F.col("size_a"), F.col("size_b")))
     return tested.where("linked").select("a", "b").union(more.select("a", "b"))
