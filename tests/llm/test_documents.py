@@ -62,6 +62,16 @@ def test_similar_documents_match_all_pairs(spark):
     assert found == brute_groups(texts)
 
 
+def test_group_whose_members_are_barely_similar(spark):
+    """Many sets of such a group are linked to other members but not to the leading one."""
+    base = prose(7, 150, 5000)
+    texts = [edited(base, k, 0.02 + 0.001 * k) for k in range(60)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(table(spark, texts)).collect()}
+    expected = brute_groups(texts)
+    assert found == expected
+    assert 1 < len({group for _, group in expected.values()}) < len(texts)
+
+
 def test_similar_documents_of_a_table(spark, sf001):
     documents = read_table(spark, sf001, "documents")
     rows = documents.orderBy("doc_id").collect()
