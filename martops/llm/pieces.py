@@ -8,11 +8,12 @@ ones under the same seed, and each decodes to the text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,9 @@ from martops.session import read_table
 SPACE = "▁"
 #: Units between which no vocabulary piece reaches: blanks with the word after them.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Share of candidate merges that are skipped, and in how many ways different texts may split one unit.
+#: Share of candidate merges that are skipped.
 DROPOUT = 0.1
-VARIANTS = 2
-#: Remembered units per process and their greatest length.
+#: Units remembered per process when nothing is skipped, and the greatest length of units that are split together.
 _REMEMBERED, _SHORT = 150_000, 32
 #: Texts that are encoded together.
 _TOGETHER = 256
@@ -55,14 +55,16 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class Splitter:
-    """Splits units under one key.
+    """Splits units, skipping a share of the candidate merges.
 
-    The key fixes which merges, told by their two pieces, are skipped wherever
-    they come up. Characters without a piece are numbered from ``_CHAR`` on and
+    A hash of the key, the place of a candidate and its two pieces decides
+    whether it is skipped, so the same two pieces may merge in one place and not
+    in another. Characters without a piece are numbered from ``_CHAR`` on and
     spelled in bytes at the end.
     """
 
     _CHAR = 1 << 20
+    _SPREAD = 0x9E3779B97F4A7C15
 
     def __init__(self, vocabulary: Vocabulary, key: int, dropout: float) -> None:
         self.vocabulary, ids = vocabulary, vocabulary.ids
@@ -80,26 +82,42 @@ class Splitter:
                     right.append(ids[piece[k:]])
                     ranks.append(rank)
         pairs = np.array(left, np.int64) << 21 | np.array(right, np.int64)
-        kept = mix(pairs.astype(np.uint64) ^ mix(np.array([key], np.uint64))) >= np.uint64(int(dropout * (1 << 63)) * 2)
-        by_pair = np.argsort(pairs[kept])
-        self.pairs, self.ranks = pairs[kept][by_pair], np.array(ranks, np.int32)[kept][by_pair]
+        by_pair = np.argsort(pairs)
+        self.pairs, self.ranks = pairs[by_pair], np.array(ranks, np.int32)[by_pair]
         self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        self.key, self.skipped = mix(np.array([key], np.uint64)), int(dropout * (1 << 32))
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Merge ranks of pairs of pieces; ``none`` where there is no merge."""
+    def _places(self, first: np.ndarray, size: int) -> np.ndarray:
+        """Hashed places of ``size`` characters from each first one on."""
+        return mix((first[:, None] + np.arange(size, dtype=np.uint64)) ^ self.key)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of pieces; ``none`` where there is no merge or it is skipped.
+
+        A candidate is the same pair in the same place only once, so deciding
+        when it comes up equals deciding when the agenda reaches it.
+        """
         wanted = left.astype(np.int64) << 21 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.ranks[at], self.none)
+        merges = self.pairs[at] == wanted
+        if self.skipped:
+            merges &= (places ^ wanted.view(np.uint64)) * np.uint64(self._SPREAD) >> np.uint64(32) >= self.skipped
+        return np.where(merges, self.ranks[at], self.none)
+
+    def _skips(self, pair: int, place: int) -> bool:
+        return ((place ^ pair) * self._SPREAD & 0xFFFFFFFFFFFFFFFF) >> 32 < self.skipped
 
     def _spelled(self, pieces: list[int]) -> bytes:
         first = self.vocabulary.first_byte
         ids = [i for p in pieces for i in ([p] if p < self._CHAR else [first + b for b in chr(p - self._CHAR).encode()])]
         return np.array(ids, np.int32).tobytes()
 
-    def split_long(self, unit: str) -> bytes:
+    def split_long(self, unit: str, place: int = 0) -> bytes:
         """One unit of any length, from an agenda of candidate merges: best rank first, then the leftmost."""
         pieces = self.char_ids[np.array([unit]).view(np.uint32)]
-        ranks = self._ranks(pieces[:-1], pieces[1:])
+        places = self._places(np.array([place], np.uint64), len(unit))[0]
+        ranks = self._ranks(pieces[:-1], pieces[1:], places[:-1])
+        places = places.tolist()
         after, before, pieces = list(range(1, len(unit) + 1)), list(range(-1, len(unit))), pieces.tolist()
         agenda = [(rank, i, pieces[i], pieces[i + 1]) for i, rank in enumerate(ranks.tolist()) if rank < self.none]
         heapify(agenda)
@@ -111,22 +129,25 @@ class Splitter:
             pieces[i], pieces[j], after[i] = int(self.order[rank]), -1, after[j]
             before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(pieces) and (rank := self.rank_of.get(pieces[a] << 21 | pieces[b])) is not None:
+                if a >= 0 and b < len(pieces) and (rank := self.rank_of.get(pair := pieces[a] << 21 | pieces[b])) is not None and not self._skips(pair, places[a]):
                     heappush(agenda, (rank, a, pieces[a], pieces[b]))
         return self._spelled([p for p in pieces if p >= 0])
 
-    def split(self, units: list[str]) -> list[bytes]:
+    def split(self, units: list[str], first: np.ndarray | None = None) -> list[bytes]:
         """Piece ids of many short units, as bytes of 32-bit integers.
 
+        ``first`` has the place of each unit's first character (0 if not given).
         Units of one length are split together: in every round each makes the
         merge that its agenda has on top.
         """
         out: list[bytes] = [b""] * len(units)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
+        first = np.zeros(len(units), np.uint64) if first is None else first
         for size in np.unique(lengths):
             index = np.flatnonzero(lengths == size)
             pieces = self.char_ids[np.array([units[i] for i in index], f"<U{size}").view(np.uint32).reshape(-1, size)]
-            ranks = np.column_stack((self._ranks(pieces[:, :-1], pieces[:, 1:]), np.full(len(index), self.none)))
+            places = self._places(first[index], size)
+            ranks = np.column_stack((self._ranks(pieces[:, :-1], pieces[:, 1:], places[:, :-1]), np.full(len(index), self.none)))
             while len(index):
                 row = np.arange(len(index))
                 best = ranks.argmin(axis=1)
@@ -134,7 +155,7 @@ class Splitter:
                 open_ = rank < self.none
                 if not open_.all():
                     self._store(out, index[~open_], pieces[~open_])
-                    index, pieces, ranks, best, rank = index[open_], pieces[open_], ranks[open_], best[open_], rank[open_]
+                    index, pieces, places, ranks, best, rank = index[open_], pieces[open_], places[open_], ranks[open_], best[open_], rank[open_]
                     row = row[: len(index)]
                 width = pieces.shape[1]
                 if not len(index):
@@ -142,11 +163,11 @@ class Splitter:
                 pieces[row, best] = self.order[rank]
                 keep = np.ones(pieces.shape, bool)
                 keep[row, best + 1] = False
-                pieces, ranks = pieces[keep].reshape(-1, width - 1), ranks[keep].reshape(-1, width - 1)
-                ranks[row, best] = np.where(best < width - 2, self._ranks(pieces[row, best], pieces[row, np.minimum(best + 1, width - 2)]), self.none)
+                pieces, places, ranks = (x[keep].reshape(-1, width - 1) for x in (pieces, places, ranks))
+                ranks[row, best] = np.where(best < width - 2, self._ranks(pieces[row, best], pieces[row, np.minimum(best + 1, width - 2)], places[row, best]), self.none)
                 inner = row[best > 0]
                 at = best[inner]
-                ranks[inner, at - 1] = self._ranks(pieces[inner, at - 1], pieces[inner, at])
+                ranks[inner, at - 1] = self._ranks(pieces[inner, at - 1], pieces[inner, at], places[inner, at - 1])
         return out
 
     def _store(self, out: list[bytes], index: np.ndarray, pieces: np.ndarray) -> None:
@@ -158,41 +179,51 @@ class Splitter:
 
 
 class Encoder:
-    """Encodes texts, remembering how short units were split."""
+    """Encodes texts; without dropout it remembers how short units were split."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int, dropout: float) -> None:
-        keys = np.random.default_rng(seed).integers(0, 1 << 63, VARIANTS if dropout else 1)
-        self.splitters = [Splitter(vocabulary, int(key), dropout) for key in keys]
-        self.known: list[dict[str, bytes]] = [{} for _ in keys]
+        self.splitter = Splitter(vocabulary, seed, dropout)
+        self.known: dict[str, bytes] = {}
         self.mark = np.array([vocabulary.first_byte + b for b in SPACE.encode()], np.int32).tobytes()
 
-    def _learn(self, units: set[str], variant: int) -> dict[str, bytes]:
-        """Piece ids of the given units, added to those that are known."""
-        known, splitter = self.known[variant], self.splitters[variant]
-        if len(known) + len(units) > _REMEMBERED:
-            known.clear()
-        missing = list(units - known.keys())
-        short = [u for u in missing if len(u) <= _SHORT]
-        known.update(zip(short, splitter.split(short)))
-        rare = {u: splitter.split_long(u) for u in missing if len(u) > _SHORT} if len(short) < len(missing) else None
-        return known | rare if rare else known
+    def _split(self, units: list[str], first: np.ndarray) -> list[bytes]:
+        """Piece ids of units whose first characters have the given places."""
+        short = [k for k, u in enumerate(units) if len(u) <= _SHORT]
+        if len(short) == len(units):
+            return self.splitter.split(units, first)
+        out = [b"" if len(u) <= _SHORT else self.splitter.split_long(u, int(place)) for u, place in zip(units, first, strict=True)]
+        for k, found in zip(short, self.splitter.split([units[k] for k in short], first[short]), strict=True):
+            out[k] = found
+        return out
+
+    def _recall(self, units: list[str]) -> list[bytes]:
+        """Piece ids of units that are split alike everywhere."""
+        wanted = set(units)
+        if len(self.known) + len(wanted) > _REMEMBERED:
+            self.known.clear()
+        missing = list(wanted - self.known.keys())
+        found = dict(zip(missing, self._split(missing, np.zeros(len(missing), np.uint64)), strict=True))
+        self.known.update((u, ids) for u, ids in found.items() if len(u) <= _SHORT)
+        return [found[u] if u in found else self.known[u] for u in units]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text.
 
-        A text's checksum picks which of the key's variants splits its units. A
-        mark that stands for a blank in pieces is spelled in bytes when a text
-        has it.
+        The place of a candidate merge is the text's hash plus the position in
+        the text, so every occurrence of a word is split on its own. A mark that
+        stands for a blank in pieces is spelled in bytes when a text has it.
         """
-        out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(texts)
-        variants = [zlib.crc32(text.encode()) % len(self.known) for text in texts]
-        for variant in range(len(self.known)):
-            rows = [i for i, v in enumerate(variants) if v == variant and texts[i]]
-            units = [[_UNIT.findall(SPACE + part.replace(" ", SPACE)) if part else [] for part in texts[i].split(SPACE)] for i in rows]
-            known = self._learn({u for parts in units for part in parts for u in part}, variant)
-            for i, parts in zip(rows, units, strict=True):
-                out[i] = np.frombuffer(self.mark.join(b"".join([known[u] for u in part]) for part in parts), np.int32)
-        return out
+        parts = [[_UNIT.findall(SPACE + part.replace(" ", SPACE)) if part else [] for part in text.split(SPACE)] for text in texts]
+        units = list(chain.from_iterable(chain.from_iterable(parts)))
+        if self.splitter.skipped:
+            counts = np.array([sum(map(len, part)) for part in parts], np.int64)
+            start = np.concatenate(([0], np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))))
+            begin = start[np.cumsum(counts) - counts]
+            keys = np.array([int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest()) for text in texts], np.uint64)
+            found = iter(self._split(units, np.repeat(keys - begin.astype(np.uint64), counts) + start[:-1].astype(np.uint64)))
+        else:
+            found = iter(self._recall(units))
+        return [np.frombuffer(self.mark.join([b"".join(islice(found, len(part))) for part in row]), np.int32) for row in parts]
 
 
 class Decoder:

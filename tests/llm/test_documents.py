@@ -121,6 +121,17 @@ def test_pieces_without_dropout_are_the_usual_ones():
     assert [row.tolist() for row in encoder.encode(texts)] == [usual.encode(t) for t in texts]
 
 
+def test_dropout_decides_for_every_occurrence():
+    vocabulary = pieces.load_vocabulary(pieces.tokenizer_model())
+    text = "international " * 400
+    row = pieces.Encoder(vocabulary, 3, 0.1).encode([text, "other", text])
+    assert row[0].tolist() == row[2].tolist() == pieces.Encoder(vocabulary, 3, 0.1).encode([text])[0].tolist()
+    words = Counter("|".join(vocabulary.pieces[i] for i in row[0]).replace("|▁", " ▁").split())
+    whole = pieces.Encoder(vocabulary, 3, 0.0).encode(["international"])[0]
+    assert len(words) > 5
+    assert words["|".join(vocabulary.pieces[i] for i in whole)] > 40
+
+
 def test_agenda_and_rounds_agree():
     splitter = pieces.Splitter(pieces.load_vocabulary(pieces.tokenizer_model()), 5, 0.3)
     units = [f"▁{w}" for w in "international misunderstanding straßenbahn 12345678 aaaaaaaaaa x".split()]
