@@ -1,8 +1,9 @@
 """Secret scan: known patterns first, then formats learned from what the patterns found.
 
 Values that the patterns catch are labelled credentials. Each kind teaches a
-probabilistic automaton, ordinary long words teach another one, and every other
-token with digits is scored by how much better a credential format explains it.
+probabilistic automaton, ordinary long words and figures such as dates, versions
+and addresses teach two more, and every long token is scored by how much better
+a credential format explains it than these.
 """
 
 from __future__ import annotations
@@ -26,15 +27,15 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Tokens that the automata judge: unbroken runs of so many characters with a digit and a letter.
-TOKEN = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Tokens that the automata judge: unbroken runs of the characters and the least length of assigned values.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 PLAIN = re.compile(r"[A-Za-z]{8,}")
+FIGURE = re.compile(r"(?<![\w.+/=-])[0-9]{1,4}(?:[./-][0-9]{1,4}){2,}(?![\w+/=-])", re.ASCII)
+#: Kinds of examples that are no credentials.
+ORDINARY = ("figure", "plain")
 #: Most distinct values of each kind to learn from, in hash order.
 EXAMPLES = 1_000
-_KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
-_TOKEN_BYTES = np.array([chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_=-") for b in range(256)])
-_DIGIT_BYTES = np.array([48 <= b < 58 for b in range(256)])
-_HEX_BYTES = np.array([chr(b) in "0123456789abcdef" for b in range(256)])
+_TOKEN_BYTES = np.array([chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_.=-") for b in range(256)])
 _SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("value", StringType()))
 
 
@@ -46,37 +47,26 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def token_spans(text: str) -> list[tuple[str, int, int, str]]:
-    """The base spans, other tokens to judge (``token``) and, beside any of these, the longest ``plain`` word."""
+    """The base spans, tokens to judge (``token``) and, beside any of these, the longest ``plain`` word and ``figure``.
+
+    A token that reaches beyond a base span is judged as a whole.
+    """
     found = base_spans(text)
     taken = [(start, end) for _, start, end, _ in found]
     for m in TOKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken):
+        if not any(start <= m.start() and m.end() <= end for start, end in taken):
             found.append(("token", m.start(), m.end(), m[0]))
-    if found and (plain := max(PLAIN.finditer(text), key=lambda m: m.end() - m.start(), default=None)):
-        found.append(("plain", plain.start(), plain.end(), plain[0]))
+    for kind, pattern in (("plain", PLAIN), ("figure", FIGURE)) if found else ():
+        if longest := max(pattern.finditer(text), key=lambda m: m.end() - m.start(), default=None):
+            found.append((kind, longest.start(), longest.end(), longest[0]))
     return found
 
 
 def _worth_a_look(texts: ta.Texts) -> np.ndarray:
-    """Which texts of a slice may hold a span: a keyword, a key's prefix or a long run."""
-    count = len(texts.offsets) - 1
-    flags = np.zeros(count, bool)
-    for allowed, digit_needed in ((_HEX_BYTES, False), (_TOKEN_BYTES, True)):
-        start, end = ta.runs(texts, allowed)
-        long = end - start >= 16
-        start, end = start[long], end[long]
-        if digit_needed and len(start):
-            digits = np.concatenate(([0], np.cumsum(_DIGIT_BYTES[texts.data])))
-            start = start[digits[end] > digits[start]]
-        flags[np.searchsorted(texts.offsets, start, side="right") - 1] = True
-    whole = texts.data.tobytes()
-    for words, data in ((_KEYWORDS, whole.lower()), ((b"AKIA",), whole)):
-        for word in words:
-            at = data.find(word)
-            while at >= 0:
-                row = int(np.searchsorted(texts.offsets, at, side="right")) - 1
-                flags[row] = True
-                at = data.find(word, int(texts.offsets[row + 1]))
+    """Which texts of a slice may hold a span: every pattern needs a run of at least 12 token characters."""
+    flags = np.zeros(len(texts.offsets) - 1, bool)
+    start, end = ta.runs(texts, _TOKEN_BYTES)
+    flags[np.searchsorted(texts.offsets, start[end - start >= 12], side="right") - 1] = True
     return flags
 
 
@@ -93,28 +83,28 @@ def spans_column(text: pa.Array) -> pa.Array:
 
 
 class FormatModel(NamedTuple):
-    """Automata of credential kinds and of plain words, and the least score of a credential."""
+    """Automata of credential kinds and of ordinary text, and the least score of a credential."""
 
     formats: list[Automaton]
-    plain: Automaton
+    ordinary: list[Automaton]
     threshold: float
 
     def score(self, value: str) -> float:
-        return max((f.log_likelihood(value) for f in self.formats), default=-99.0) - self.plain.log_likelihood(value)
+        return max((f.log_likelihood(value) for f in self.formats), default=-99.0) - max(o.log_likelihood(value) for o in self.ordinary)
 
 
 def fit_formats(values: dict[str, list[str]]) -> FormatModel:
-    """Learn from example values by kind, ``plain`` among them.
+    """Learn from example values by kind, the ordinary ones among them.
 
     A fifth of each kind is held out: the threshold lies where nearly all of the
-    held-out credentials score higher, and above nearly all plain words.
+    held-out credentials score higher, and above nearly all ordinary ones.
     Without credentials nothing passes.
     """
     learned = {kind: Automaton(v for k, v in enumerate(found) if k % 5) for kind, found in sorted(values.items()) if found}
-    plain = learned.pop("plain", None) or Automaton([])
-    model = FormatModel(list(learned.values()), plain, float("inf"))
+    ordinary = [learned.pop(kind) for kind in ORDINARY if kind in learned] or [Automaton([])]
+    model = FormatModel(list(learned.values()), ordinary, float("inf"))
     held = {kind: [model.score(v) for v in found[::5]] for kind, found in values.items() if found}
-    common = held.pop("plain", None) or [0.0]
+    common = [score for kind in ORDINARY for score in held.pop(kind, [])] or [0.0]
     if not held:
         return model
     return model._replace(threshold=float(max(np.quantile(common, 0.999), min(np.quantile(scores, 0.02) for scores in held.values()))))

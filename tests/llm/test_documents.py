@@ -154,6 +154,20 @@ def test_secret_spans_and_redaction(spark):
     assert redacted[0].tokens == "extra" and redacted[61].text is None and redacted[60].text == plain[0]
 
 
+def test_secrets_without_a_keyword(spark):
+    """Made-up credentials: short ones of letters and dots, and ones whose middle alone is a known pattern."""
+    rng = random.Random(3)
+    word = lambda n, letters: "".join(rng.choice(letters) for _ in range(n))
+    short = lambda: f"QX.{word(5, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')}.{word(4, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')}"
+    long = lambda: f"ZK_{word(20, '0123456789abcdef')}_{word(6, 'GHIJKLMNOPQRSTUVWXYZ')}"
+    words = lambda: " ".join(word(rng.randrange(4, 16), "abcdefghijklmnoprstuvw") for _ in range(20))
+    taught = [f"{words()} password: {make()} {words()} 10.{k}.20.{k + 7}" for k in range(150) for make in (short, long)]
+    alone = [short(), long(), "192.168.100.21", "2024-11-30/12", "notwithstanding."]
+    docs = table(spark, [*taught, *[f"see {value} there" for value in alone]])
+    found = {r.doc_id: r.text for r in secrets.redact_documents(docs).collect()}
+    assert [found[300 + k] for k in range(5)] == ["see [secret] there"] * 2 + [f"see {value} there" for value in alone[2:]]
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(2)
     keys = ["KEY-" + "".join(rng.choice("0123456789") for _ in range(12)) for _ in range(300)]
