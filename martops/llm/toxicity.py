@@ -26,8 +26,10 @@ FACTORS = 6
 TRAINING_ROWS = 12_000
 #: Word beginnings that are terms too, in bytes.
 BEGINNINGS = (4, 5, 6, 8)
-#: A bin takes part when its share among toxic and other training documents differs by so many standard errors.
-LEAST_Z = 4.0
+#: A bin takes part when so many training documents have it.
+LEAST_DOCUMENTS = 5
+#: Pull towards zero on weights and vectors, against the gradient: terms that explain too little end at zero.
+WEIGHT_PULL, VECTOR_PULL = 1e-3, 2e-4
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -48,15 +50,6 @@ def text_terms(column: pa.Array, known: np.ndarray | None = None) -> tuple[np.nd
     return np.concatenate(bins), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
-def telling_bins(bins: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Which bins tell toxic training documents from others (a test of two shares)."""
-    toxic = np.repeat(labels > 0, np.diff(offsets))
-    n1, n0 = max(1, (labels > 0).sum()), max(1, (labels <= 0).sum())
-    seen1, seen0 = np.bincount(bins[toxic], minlength=BINS), np.bincount(bins[~toxic], minlength=BINS)
-    share = (seen1 + seen0 + 1) / (n1 + n0 + 2)
-    return np.abs(seen1 / n1 - seen0 / n0) >= LEAST_Z * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-
-
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of the rows between neighbouring offsets, also for empty ranges."""
     total = np.zeros((len(values) + 1, *values.shape[1:]))
@@ -77,15 +70,25 @@ class FactorizationMachine(NamedTuple):
         return self.bias + _sums(self.weights[bins], offsets) + 0.5 * pairs.sum(axis=1)
 
     def scores(self, column: pa.Array) -> np.ndarray:
-        out = []
+        known, out = (self.weights != 0) | self.vectors.any(axis=1), []
         for start in range(0, len(column), 256):
-            out.append(self.margins(*text_terms(column.slice(start, 256), self.weights != 0)))
+            out.append(self.margins(*text_terms(column.slice(start, 256), known)))
         return 1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30))) if out else np.zeros(0)
 
 
+def _stepped(values: np.ndarray, slope: np.ndarray, step: np.ndarray, pull: float) -> np.ndarray:
+    """Values after one step down the slope and towards zero, where they stop."""
+    moved = values - step * slope
+    return np.sign(moved) * np.maximum(np.abs(moved) - step * pull, 0)
+
+
 def fit_machine(bins: np.ndarray, offsets: np.ndarray, labels: np.ndarray, epochs: int = 12, seed: int = 7) -> FactorizationMachine:
-    """Logistic loss, mini-batches of 64 documents, AdaGrad steps."""
-    known = telling_bins(bins, offsets, labels)
+    """Logistic loss, mini-batches of 64 documents, AdaGrad steps.
+
+    Every bin but the rarest takes part, whatever it tells alone: a term may
+    matter only beside another one.
+    """
+    known = np.bincount(bins, minlength=BINS) >= LEAST_DOCUMENTS
     keep = known[bins]
     offsets = np.concatenate(([0], np.cumsum(keep)))[offsets]
     bins = bins[keep]
@@ -107,14 +110,14 @@ def fit_machine(bins: np.ndarray, offsets: np.ndarray, labels: np.ndarray, epoch
             summed = np.repeat(_sums(v, part), size, axis=0)
             at, inverse = np.unique(b, return_inverse=True)
             g = np.zeros((len(at), 1 + FACTORS))
-            np.add.at(g, inverse, np.column_stack((spread, spread[:, None] * (summed - v))))
+            for k, part_of in enumerate((spread, *(spread[:, None] * (summed - v)).T)):
+                g[:, k] = np.bincount(inverse, part_of, len(at))
             g /= len(rows)
-            g[:, 0] += 1e-5 * weights[at]
             g[:, 1:] += 1e-4 * vectors[at]
             w_seen[at] += g[:, 0] ** 2
             v_seen[at] += g[:, 1:] ** 2
-            weights[at] -= 0.1 * g[:, 0] / np.sqrt(w_seen[at])
-            vectors[at] -= 0.02 * g[:, 1:] / np.sqrt(v_seen[at])
+            weights[at] = _stepped(weights[at], g[:, 0], 0.1 / np.sqrt(w_seen[at]), WEIGHT_PULL)
+            vectors[at] = _stepped(vectors[at], g[:, 1:], 0.02 / np.sqrt(v_seen[at]), VECTOR_PULL)
             bias -= 0.02 * float(error.mean())
     return FactorizationMachine(bias, weights.astype(np.float32), vectors.astype(np.float32))
 

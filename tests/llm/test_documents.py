@@ -186,6 +186,21 @@ def test_toxicity_learns_a_pair_of_terms():
     assert score[0] > 0 > max(score[1:])
 
 
+def test_toxicity_learns_a_pair_of_terms_that_tell_nothing_alone():
+    """Each of the two terms is in 30% of toxic and of other documents, but only toxic ones have both."""
+    rng = np.random.default_rng(4)
+    rows, labels = [], []
+    for share, toxic in zip(rng.random(4000), rng.random(4000) < 0.3, strict=True):
+        both = [1, 2] if share < 0.3 else []
+        one = [1] if share < 0.3 else [2] if share < 0.6 else []
+        rows.append(sorted({*map(int, rng.integers(10, 200, 8)), *(both if toxic else one)}))
+        labels.append(float(toxic))
+    offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows])))
+    model = toxicity.fit_machine(np.concatenate(rows).astype(np.int32), offsets, np.array(labels))
+    score = 1 / (1 + np.exp(-model.margins(np.array([1, 2, 1, 2]), np.array([0, 2, 3, 4]))))
+    assert score[0] >= toxicity.THRESHOLD > max(score[1:])
+
+
 @pytest.mark.parametrize("score,label,least", [(toxicity.score_documents, "toxic", 0.9), (quality.score_quality, "quality", 0.97)])
 def test_scores_rank_held_out_labels(spark, data_dir, score, label, least):
     folder = f"{data_dir}/sf0.1"
