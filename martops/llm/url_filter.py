@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martops.llm import text_arrays as ta
-from martops.session import read_table
+from martops.session import read_table, stored
 
-#: Longest context, in bytes, and the hash slots per context length for seen pairs and contexts.
+#: Longest context, in bytes.
 ORDER = 5
-SLOTS = 1 << 17
+#: Bytes of URLs that are scored together.
+TOGETHER = 1 << 14
 #: Weight of the shorter context's estimate, in observations.
 BACKOFF = 2.0
 #: One labelled URL in this many is held out to calibrate the threshold.
@@ -67,8 +68,8 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[
     return rule, verdict
 
 
-def _context_slots(texts: ta.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each context length: slot of (context, next byte) and of the context, per byte."""
+def _context_keys(texts: ta.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each context length: 64-bit keys of (context, next byte) and of the context, per byte."""
     data = texts.data.astype(np.uint64)
     place = np.arange(len(data)) - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))
     context = np.zeros(len(data), np.uint64)
@@ -77,91 +78,104 @@ def _context_slots(texts: ta.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             previous = np.zeros(len(data), np.uint64)
             previous[k:] = data[:-k] + np.uint64(1)
             context = ta.mix(context + np.where(place >= k, previous, np.uint64(0)))
-        base = np.int64(2 * k * SLOTS)
-        pair = ta.mix(context ^ (data + np.uint64(1000 + k))) % np.uint64(SLOTS)
-        alone = ta.mix(context ^ np.uint64(k)) % np.uint64(SLOTS)
-        yield base + pair.astype(np.int64), base + SLOTS + alone.astype(np.int64)
+        yield ta.mix(context ^ (data + np.uint64(256 * (k + 1)))).view(np.int64), ta.mix(context ^ np.uint64(k)).view(np.int64)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2 * (ORDER + 1) * SLOTS), np.int64)
+def _all_keys(texts: ta.Texts) -> np.ndarray:
+    return np.concatenate([keys for both in _context_keys(texts) for keys in both])
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for texts in ta.slices(batch.column(0)):
+        for texts in ta.slices(batch.column(0), 1 << 16):
             side = np.repeat(accepted[texts.first : texts.first + len(texts.offsets) - 1], np.diff(texts.offsets))
-            for pair, alone in _context_slots(texts):
-                for slots in (pair, alone):
-                    np.add.at(counts[0], slots[side], 1)
-                    np.add.at(counts[1], slots[~side], 1)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["slot", "accepted", "rejected"])
+            keys, at = np.unique(_all_keys(texts), return_inverse=True)
+            both = np.bincount(at, minlength=len(keys))
+            yes = np.bincount(at, np.tile(side, 2 * (ORDER + 1)), len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(yes), pa.array(both - yes)], ["key", "accepted", "rejected"])
+
+
+def count_contexts(labelled: DataFrame) -> DataFrame:
+    """How often accepted and rejected URLs hold each context and continuation: (key, accepted, rejected).
+
+    ``labelled`` has url and accepted, both without nulls.
+    """
+    found = labelled.select("url", "accepted").mapInArrow(_count_keys, "key long, accepted long, rejected long")
+    return found.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+
 
+def _needed_keys(block: pa.Table) -> pa.Table:
+    keys = [np.unique(_all_keys(texts)) for texts in ta.slices(block["url"].combine_chunks())]
+    keys = np.unique(np.concatenate(keys))
+    return pa.table({"block": pa.array(np.full(len(keys), block["block"][0].as_py(), np.int64)), "key": pa.array(keys)})
 
-class UrlModel(NamedTuple):
-    """Slot counts of accepted and rejected URLs, and the least ratio that allows a URL."""
 
-    counts: np.ndarray
-    threshold: float = 0.0
+def _ratios(column: pa.Array, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood under the accepted model minus that under the rejected one; ``keys`` are sorted."""
+    keys, counts = np.append(keys, np.iinfo(np.int64).max), np.column_stack((counts, np.zeros(2)))
 
-    def ratios(self, column: pa.Array) -> np.ndarray:
-        """Mean log-likelihood under the accepted model minus that under the rejected one."""
-        out = np.zeros(len(column))
-        for texts in ta.slices(column):
-            chance = np.full((2, len(texts.data)), 1 / 256)
-            for pair, alone in _context_slots(texts):
-                chance = (self.counts[:, pair] + BACKOFF * chance) / (self.counts[:, alone] + BACKOFF)
-            total = np.concatenate(([0.0], np.cumsum(np.log(chance[0]) - np.log(chance[1]))))
-            lengths = np.diff(texts.offsets)
-            sums = total[texts.offsets[1:]] - total[texts.offsets[:-1]]
-            out[texts.first : texts.first + len(lengths)] = sums / np.maximum(lengths, 1)
-        return out
+    def seen(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, counts[:, at], 0)
 
+    out = np.zeros(len(column))
+    for texts in ta.slices(column):
+        chance = np.full((2, len(texts.data)), 1 / 256)
+        for pair, alone in _context_keys(texts):
+            chance = (seen(pair) + BACKOFF * chance) / (seen(alone) + BACKOFF)
+        total = np.concatenate(([0.0], np.cumsum(np.log(chance[0]) - np.log(chance[1]))))
+        lengths = np.diff(texts.offsets)
+        out[texts.first : texts.first + len(lengths)] = (total[texts.offsets[1:]] - total[texts.offsets[:-1]]) / np.maximum(lengths, 1)
+    return out
 
-def ratio_column(model: UrlModel, url: Column) -> Column:
-    """``model.ratios`` as a column; 0 for a null or empty URL."""
-    @F.arrow_udf("double")
-    def ratio(urls: pa.Array) -> pa.Array:
-        return pa.array(model.ratios(urls))
 
-    return ratio(url)
+def _score_block(block: pa.Table, known: pa.Table) -> pa.Table:
+    keys, counts = np.zeros(0, np.int64), np.zeros((2, 0))
+    if known.num_rows:
+        known = known.sort_by("key")
+        keys, counts = known["key"].to_numpy(), np.stack((known["accepted"].to_numpy(), known["rejected"].to_numpy()))
+    ratio = _ratios(block["url"].combine_chunks(), keys, counts)
+    return block.drop_columns(["block"]).append_column("ratio", pa.array(ratio))
 
 
-def fit_url_model(labelled: DataFrame) -> UrlModel:
-    """Fit on ``labelled`` (url string, accepted boolean), whole.
+def with_ratio(pages: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``pages`` (page_id, url and more) with the column ``ratio``; 0 for a null or empty URL.
 
-    Counts are summed in Spark over all rows; the model is a fixed number of
-    hash slots. Held-out URLs give the threshold with the best balanced
-    accuracy; without URLs of both kinds it is 0.
+    URLs are dealt into small blocks. Each block asks once for every context in
+    it, so neither a common context nor the number of contexts fills a task.
     """
-    labelled = labelled.select("url", "accepted").where("url is not null and accepted is not null")
-    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
-    sums = (
-        labelled.where(~held_out)
-        .mapInArrow(_count_slots, "slot long, accepted long, rejected long")
-        .groupBy("slot")
-        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-        .toPandas()
-    )
-    counts = np.zeros((2, 2 * (ORDER + 1) * SLOTS), np.float32)
-    counts[:, sums["slot"].to_numpy(np.int64)] = sums[["accepted", "rejected"]].to_numpy(np.float32).T
-    model = UrlModel(counts)
+    size = pages.agg(F.sum(F.octet_length("url"))).first()[0] or 0
+    rows = pages.withColumn("block", F.pmod(F.xxhash64("page_id", "url"), F.lit(size // TOGETHER + 1)))
+    needed = rows.select("block", "url").groupBy("block").applyInArrow(_needed_keys, "block long, key long")
+    known = needed.join(contexts, "key").select("block", "key", "accepted", "rejected")
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in pages.dtypes)
+    return rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block, f"{kinds}, ratio double")
+
+
+def held_out(url: Column) -> Column:
+    """Labelled URLs that calibrate the threshold."""
+    return F.pmod(F.xxhash64(url), F.lit(CALIBRATION_SHARE)) == 0
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The ratio with the best balanced accuracy on ``scored`` (ratio, accepted); 0 without URLs of both kinds."""
     bins = (
-        labelled.where(held_out)
-        .select(F.round(ratio_column(model, F.col("url")), 2).alias("ratio"), "accepted")
+        scored.select(F.round("ratio", 2).alias("ratio"), "accepted")
         .groupBy("ratio")
         .agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
         .orderBy("ratio")
         .toPandas()
     )
     if not len(bins) or not bins["accepted"].sum() or not bins["rejected"].sum():
-        return model
+        return 0.0
     kept = 1 - (bins["accepted"].cumsum() - bins["accepted"]) / bins["accepted"].sum()
     dropped = (bins["rejected"].cumsum() - bins["rejected"]) / bins["rejected"].sum()
     balance = (kept + dropped).to_numpy()
     best = np.flatnonzero(balance >= balance.max() - 1e-12)
     cut = int(best[len(best) // 2])
     below = bins["ratio"].iloc[cut - 1] if cut else bins["ratio"].iloc[cut] - 0.01
-    return model._replace(threshold=float((bins["ratio"].iloc[cut] + below) / 2))
+    return float((bins["ratio"].iloc[cut] + below) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -175,9 +189,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     parts = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.select("*", rule.alias("rule"), verdict.alias("ruled"))
-    model = fit_url_model(ruled.where("ruled is not null").select("url", (F.col("ruled") == "allow").alias("accepted")))
-    judged = ruled.withColumn("ratio", ratio_column(model, url))
-    by_model = F.when((F.coalesce(url, F.lit("")) != "") & (F.col("ratio") >= model.threshold), "allow").otherwise("block")
+    label = (F.col("ruled") == "allow").alias("accepted")
+    contexts = stored(count_contexts(ruled.where(F.col("ruled").isNotNull() & ~held_out(url)).select("url", label)), "url-contexts")
+    judged = stored(with_ratio(ruled, contexts), "url-ratios")
+    threshold = best_threshold(judged.where(F.col("ruled").isNotNull() & held_out(url)).select("ratio", label))
+    by_model = F.when((F.coalesce(url, F.lit("")) != "") & (F.col("ratio") >= threshold), "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_model).alias("verdict"), "ratio")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -20,6 +24,40 @@ def test_url_rules_and_model(spark):
     assert [rows[k].verdict for k in (0, 1, 3, 6, 7, 8)] == ["block", "block", "block", "allow", "allow", "block"]
 
 
+def test_url_ratio_counts_every_context(spark):
+    """Varied slugs have more contexts than any fixed table holds apart; ratios equal those of plain counting."""
+    rng = random.Random(5)
+    slug = lambda letters: "".join(rng.choice(letters) for _ in range(60))
+    urls = [f"http://a.org/{slug('abcdefghijklmnop0123')}" for _ in range(2000)] + [f"http://b.com/de/{slug('klmnopqrstuvwxyz4567')}" for _ in range(2000)]
+    asked = [f"http://c.net/{slug('abcdefghijklmnopqrstuvwxyz')}" for _ in range(20)]
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    held = {r.page_id for r in pages.where(url_filter.held_out(F.col("url"))).collect()}
+
+    def contexts(url):
+        padded = [None] * 5 + list(url.encode())
+        return [[(tuple(padded[i - k : i]), padded[i]) for k in range(6)] for i in range(5, len(padded))]
+
+    pairs, alone = (Counter(), Counter()), (Counter(), Counter())
+    for i, url in enumerate(urls):
+        for found in contexts(url) if i not in held else ():
+            pairs[i >= 2000].update(found)
+            alone[i >= 2000].update(context for context, _ in found)
+    ratios = {r.page_id: r.ratio for r in url_filter.judge_urls(pages).where(F.col("page_id") >= len(urls)).collect()}
+    for i, url in enumerate(asked):
+        total = 0.0
+        for found in contexts(url):
+            chance = [1 / 256, 1 / 256]
+            for pair in found:
+                chance = [(pairs[s][pair] + 2 * chance[s]) / (alone[s][pair[0]] + 2) for s in (0, 1)]
+            total += math.log(chance[0] / chance[1])
+        assert math.isclose(ratios[len(urls) + i], total / len(url), abs_tol=1e-9)
+
+
+def test_urls_without_any_rule(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x"), (2, None)], "page_id long, url string")
+    assert {r.page_id: (r.verdict, r.ratio) for r in url_filter.judge_urls(pages).collect()} == {1: ("allow", 0.0), 2: ("block", 0.0)}
+
+
 def test_url_filter_without_rows(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
