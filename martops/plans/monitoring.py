@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martops.operators.load import failure_streaks, peak_load, running_intervals
 from martops.operators.monitor import (
     ALERT_CHANNEL,
     active_runs,
@@ -142,6 +143,16 @@ def approx_run_duration_quantiles(spark: SparkSession, folder: str, rel_error: f
     return per.select("dag_id", F.col("runs").cast("long").alias("runs"), mid("b50").alias("p50"), mid("b95").alias("p95"))
 
 
+def peak_worker_load(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Most tasks running at once on each worker and day, and when that was."""
+    return peak_load(running_intervals(read_table(spark, folder, "task_instances"), as_of))
+
+
+def failed_run_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive failed runs of each pipeline and whether it has recovered."""
+    return failure_streaks(read_table(spark, folder, "dag_runs"))
+
+
 def run_outbox(rows: DataFrame, kind: str, ref: str) -> DataFrame:
     """Alert rows (kind, ref, channel, text) about runs or tasks, ``ref`` being their id column."""
     text = run_alert_text("overdue" if kind == "overdue" else "failed")
@@ -213,3 +224,40 @@ ranked AS (
 SELECT r.id AS run_key, r.dag_id, r.run_id, r.start_date, k.task_id, k.execution_date, k.log_url
 FROM runs AS r LEFT JOIN ranked AS k ON k.dag_id = r.dag_id AND k.run_id = r.run_id AND k.rn = 1
 """
+
+PEAK_WORKER_LOAD_SQL = """
+WITH tasks AS (
+    SELECT DISTINCT id, hostname, start_date AS s,
+           coalesce(end_date, CASE WHEN state = 'running' THEN TIMESTAMPTZ '2026-12-01 00:00:00+00' END) AS e
+    FROM task_instances
+),
+days AS (
+    SELECT id, hostname, s, e, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+    FROM tasks WHERE hostname IS NOT NULL AND s < e
+),
+starts AS (SELECT DISTINCT hostname, d, greatest(s, d) AS t FROM days),
+open AS (
+    SELECT a.hostname, a.d, a.t, count(*) AS n
+    FROM starts AS a JOIN days AS b ON a.hostname = b.hostname AND a.d = b.d AND b.s <= a.t AND a.t < b.e
+    GROUP BY ALL
+)
+SELECT DISTINCT ON (hostname, d) hostname, d::DATE AS day, n AS peak, t AS peak_at FROM open ORDER BY hostname, d, n DESC, t
+"""
+
+FAILED_RUN_STREAKS_SQL = """
+WITH ended AS (SELECT * FROM dag_runs WHERE state IN ('success', 'failed')),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY execution_date, id)
+              - row_number() OVER (PARTITION BY dag_id, state ORDER BY execution_date, id) AS series
+    FROM ended
+),
+streaks AS (
+    SELECT dag_id, series, arg_min(id, (execution_date, id)) AS first_run, arg_max(id, (execution_date, id)) AS last_run,
+           min(execution_date) AS failed_from, max(execution_date) AS failed_to, count(*) AS runs
+    FROM numbered WHERE state = 'failed' GROUP BY dag_id, series
+)
+SELECT dag_id, first_run, last_run, failed_from, failed_to, runs,
+       EXISTS (SELECT 1 FROM ended AS e WHERE e.dag_id = s.dag_id AND e.state = 'success'
+               AND (e.execution_date, e.id) > (s.failed_to, s.last_run)) AS recovered
+FROM streaks AS s
+"""
