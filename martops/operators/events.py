@@ -16,21 +16,24 @@ from martops.functions.events import (
     rfc2822,
     subdocument_json,
 )
-from martops.sources.event_pages import entry_reason, flattened_entries
+from martops.sources.event_pages import page_entries
 
+#: Event fields that the loaded table is made from.
+EVENT_FIELDS = ("id", "event", "recipient", "recipients", "url", "ip", "timestamp", "envelope", "message")
 EVENT_COLUMNS = ["id", "event", "recipient", "url", "ip", "timestamp", "envelope", "message"]
 
 # Tie-break order among rows of one id with equal timestamps (NULL lowest).
 TIE_BREAK = ["event", "recipient", "url", "ip", "envelope", "message"]
 
 
-def normalize_events(entries: DataFrame, flat_col: str = "flat") -> DataFrame:
+def normalize_events(entries: DataFrame, flat_col: str = "flat", keep: tuple = ()) -> DataFrame:
     """Project flattened event objects onto the loaded table's eight columns.
 
-    Extra input columns (page_id, pos, fetched_at, ...) are kept in front.
+    Extra input columns (page_id, pos, fetched_at, ...) are kept in front, the
+    reason for a rejection only if ``keep`` names it.
     """
     flat = F.col(flat_col)
-    extra = [c for c in entries.columns if c not in (flat_col, "is_object", "item", "reason")]
+    extra = [c for c in entries.columns if c != flat_col and (c != "reason" or c in keep)]
     return entries.select(
         *extra,
         json_as_text(field(flat, "id")).alias("id"),
@@ -46,8 +49,7 @@ def normalize_events(entries: DataFrame, flat_col: str = "flat") -> DataFrame:
 
 def valid_events(pages: DataFrame, keep: tuple = (), precedence: str = "last") -> DataFrame:
     """Normalized rows of every valid entry of the usable pages: page_id, pos, keep..., columns."""
-    entries = entry_reason(flattened_entries(pages, keep=keep, precedence=precedence))
-    return normalize_events(entries.where(F.col("reason").isNull()))
+    return normalize_events(page_entries(pages, keep, precedence, EVENT_FIELDS).where(F.col("reason").isNull()))
 
 
 def high_water_mark(target: DataFrame, ts_col: str = "timestamp", initial: dt.datetime | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martops.operators.checks import duplicate_keys, missing_rows
+from martops.sources.tables import write_evidence
 
 QUALITY_CHANNEL = "#dq-alerts"
 EVIDENCE_SUFFIX = {"duplicates": "_duplicates", "missing": "_unsuff_err"}
@@ -76,22 +76,6 @@ def _evidence_path(root: str, position: int, mart: str, check: str) -> str:
     return f"{root}/{position}/{mart}{EVIDENCE_SUFFIX[check]}"
 
 
-def _materialize_evidence(violations: DataFrame, path: str) -> int:
-    """Count violations; write them as evidence only when there are any.
-
-    The violations are persisted once (recomputed from lineage if an executor
-    is lost), so the mart is scanned once for both the count and the write.
-    """
-    v = violations.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = v.count()
-        if n:
-            v.write.mode("overwrite").parquet(path)
-        return n
-    finally:
-        v.unpersist()
-
-
 def _run_check(spec, check: str, marts: Mapping[str, Callable[[], DataFrame]], sources, as_of, root) -> Verdict:
     def fail(msg: str) -> Verdict:
         return Verdict(spec.position, spec.mart_name, check, None, None, msg)
@@ -110,7 +94,7 @@ def _run_check(spec, check: str, marts: Mapping[str, Callable[[], DataFrame]], s
             if source is None:
                 return fail(f"no source for {spec.mart_name}")
             violations = missing_rows(source.rows, mart, list(spec.keys), source.date_col, as_of)
-        n = _materialize_evidence(violations, _evidence_path(root, spec.position, spec.mart_name, check))
+        n = write_evidence(violations, _evidence_path(root, spec.position, spec.mart_name, check))
         return Verdict(spec.position, spec.mart_name, check, n == 0, n, None)
     except Exception as exc:  # one broken check must not stop the others
         return fail(f"{type(exc).__name__}: {exc}")
@@ -138,6 +122,25 @@ def quality_suite(
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def evidence_rows(spark: SparkSession, registry: DataFrame, results: DataFrame, root: str) -> DataFrame:
+    """The evidence of every failed check of one suite run: position, mart_name,
+    check, evidence (the table's name) and key_values as text, in registry order."""
+    keys = check_specs(registry).select("position", "keys")
+    found = spark.createDataFrame([], "position int, mart_name string, check string, evidence string, key_values array<string>")
+    for r in results.where(F.col("passed") == F.lit(False)).join(keys, "position").toLocalIterator():
+        rows = spark.read.parquet(_evidence_path(root, r.position, r.mart_name, r.check))
+        found = found.unionByName(rows.select(
+            F.lit(r.position).alias("position"), F.lit(r.mart_name).alias("mart_name"), F.lit(r.check).alias("check"),
+            F.lit(evidence_name(r.mart_name, r.check)).alias("evidence"), F.array(*[F.col(k).cast("string") for k in r["keys"]]).alias("key_values"),
+        ))
+    return found
+
+
+def evidence_name(mart: str, check: str) -> str:
+    """How messages name a check's evidence table."""
+    return f"TEMP.{mart}{EVIDENCE_SUFFIX[check]}"
+
+
 def quality_alerts(results: DataFrame, mention: str) -> DataFrame:
     """One message per failed check naming the mart, its evidence table and the mention."""
     failed = results.where(F.col("passed") == F.lit(False))

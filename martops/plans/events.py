@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from martops.functions.events import event_time, field, null_to_empty
 from martops.operators.checks import missing_rows
 from martops.operators.events import (
     EVENT_COLUMNS,
+    EVENT_FIELDS,
     events_since,
     high_water_mark,
     latest_per_id,
@@ -35,7 +35,7 @@ COMPLETENESS_AS_OF = dt.date(2026, 11, 28)
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "event_pages")
+    return spark.read.schema(pages_src.PAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/event_pages.parquet")
 
 
 def _target(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def invalid_event_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_event_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each event object's flattened names with their values as JSON text."""
-    entries = pages_src.flattened_entries(_pages(spark, folder)).where("is_object")
+    entries = pages_src.flattened_entries(_pages(spark, folder))
     return entries.select("page_id", "pos", F.explode("flat").alias("name", "value"))
 
 
@@ -90,7 +90,7 @@ def ingest_events(
 ) -> DataFrame:
     """The whole incremental load, written out.
 
-    1. parse and check every entry once (kept on the executors for both uses);
+    1. parse and check every page once (``<stage_path>-entries``);
     2. quarantine rejected pages and entries (``quarantine_path``);
     3. stage the valid events from the target's cursor, one row per id
        (``stage_path``);
@@ -98,15 +98,11 @@ def ingest_events(
        ``output_path`` in one write; the previous state is left untouched.
     Re-running with the same inputs rewrites the same outputs.
     """
-    entries = pages_src.entry_reason(pages_src.flattened_entries(pages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
-        pages_src.page_rejections(pages).unionByName(rejected).write.mode("overwrite").parquet(quarantine_path)
-        mark = high_water_mark(target, initial=initial).select("mark").scalar()
-        valid = normalize_events(entries.where(F.col("reason").isNull()))
-        latest_per_id(events_since(valid, mark)).write.mode("overwrite").parquet(stage_path)
-    finally:
-        entries.unpersist()
+    normalize_events(pages_src.page_entries(pages, fields=EVENT_FIELDS), keep=("reason",)).write.mode("overwrite").parquet(f"{stage_path}-entries")
+    entries = spark.read.parquet(f"{stage_path}-entries")
+    entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason").write.mode("overwrite").parquet(quarantine_path)
+    mark = high_water_mark(target, initial=initial).select("mark").scalar()
+    latest_per_id(events_since(entries.where(F.col("reason").isNull()), mark)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     replace_by_key(target, staged, ["id"]).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
@@ -152,7 +148,7 @@ def stalled_event_pages(spark: SparkSession, folder: str, page_size: int = 300)
     """Full pages whose timed entries all lie in one second: paging from the
     last event's second cannot advance past them."""
     pages = _pages(spark, folder)
-    entries = pages_src.flattened_entries(pages, keep=("domain",))
+    entries = pages_src.page_entries(pages, keep=("domain",), fields=("timestamp",)).where("pos IS NOT NULL")
     timed = entries.select(
         "page_id", "domain", event_time(field(F.col("flat"), "timestamp")).alias("second")
     )

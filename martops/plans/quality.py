@@ -4,7 +4,9 @@ registry, the whole suite with evidence and alerts, and SQL assertions."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from martops.operators.checks import duplicate_keys, live_duplicates
 from martops.operators.events import valid_events
 from martops.operators.quality import (
     ERROR_TYPE,
+    RESULT_SCHEMA,
     Source,
     bundled_assertions,
     check_specs as registry_specs,
+    evidence_rows,
     quality_alerts,
     quality_outbox,
     quality_suite,
@@ -88,25 +92,49 @@ def warehouse_sources(spark: SparkSession, folder: str) -> dict:
     return {"MAIL_EVENTS": Source(events.select("id", F.to_date("timestamp").alias("report_date")))}
 
 
-def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every registry check. Evidence of failed checks, an alert for each of
-    them and one results table go to a folder of this run alone, so no evidence
-    of an earlier run outlives a check that passes now."""
-    run = new_run_dir(spark, "quality_suite")
-    results = quality_suite(
-        spark,
-        read_table(spark, folder, "data_marts"),
-        warehouse_marts(spark, folder),
-        warehouse_sources(spark, folder),
-        SUITE_AS_OF,
-        f"{run}/evidence",
-    )
-    results.write.parquet(f"{run}/results")
-    results = spark.read.parquet(f"{run}/results")
-    write_alerts(quality_outbox(quality_alerts(results, MENTION)), f"{run}/outbox")
+def _last_run(spark: SparkSession, home: str) -> tuple[int, str] | None:
+    try:
+        return spark.read.schema("number int, run string").parquet(f"{home}/finished").agg(F.max(F.struct("number", "run"))).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def check_marts(spark: SparkSession, registry: DataFrame, marts: dict, sources: dict, home: str) -> DataFrame:
+    """Run every registry check once and return the verdicts.
+
+    A run has a folder of its own below ``home`` for evidence and verdicts. It
+    is entered in ``<home>/finished`` at its end, and only the last run entered
+    there counts: its evidence replaces that of earlier runs all at once, also
+    for checks that now pass, and a run that stops halfway changes nothing.
+    Every run adds one alert per failed check to ``<home>/outbox``.
+    """
+    last = _last_run(spark, home)
+    run = f"{home}/runs/{uuid.uuid4().hex}"
+    quality_suite(spark, registry, marts, sources, SUITE_AS_OF, f"{run}/evidence").write.parquet(f"{run}/results")
+    results = spark.read.schema(RESULT_SCHEMA).parquet(f"{run}/results")
+    write_alerts(quality_outbox(quality_alerts(results, MENTION)), f"{home}/outbox")
+    number = last[0] + 1 if last else 1
+    spark.createDataFrame([(number, run)], "number int, run string").write.mode("append").parquet(f"{home}/finished")
     return results
 
 
+def current_evidence(spark: SparkSession, registry: DataFrame, home: str) -> DataFrame:
+    """The violating keys of every check that failed in the last finished run."""
+    last = _last_run(spark, home)
+    if last is None:
+        raise ValueError(f"no finished quality run below {home}")
+    results = spark.read.schema(RESULT_SCHEMA).parquet(f"{last[1]}/results")
+    return evidence_rows(spark, registry, results, f"{last[1]}/evidence")
+
+
+def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every registry check; evidence, alerts and verdicts go to a new folder."""
+    registry = read_table(spark, folder, "data_marts")
+    return check_marts(spark, registry, warehouse_marts(spark, folder), warehouse_sources(spark, folder), new_run_dir(spark, "quality_suite"))
+
+
 def quality_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per failed quality check."""
     return quality_alerts(run_quality_suite(spark, folder), MENTION)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martops.functions.events import with_flat
-from martops.functions.json_walk import item_texts
+from martops.functions.events import FLAT_TYPE
+from martops.functions.json_walk import item_texts, page_events
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -51,36 +51,46 @@ def unpack_event_pages(pages: DataFrame, body_col: str = "body", keep: tuple = (
     return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
-def page_rejections(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """Pages loading must reject: reason 'status' or 'body', pos NULL."""
-    parsed = parse_pages(pages.select("page_id", "status_code", body_col), body_col)
-    return parsed.where(~F.col("usable")).select(
-        "page_id",
-        F.lit(None).cast("int").alias("pos"),
-        F.when(F.col("status_code") != 200, F.lit("status")).otherwise(F.lit("body")).alias("reason"),
-    )
+def _events_udf(precedence: str, fields: tuple | None):
+    wanted = None if fields is None else frozenset(fields)
 
+    @F.arrow_udf(T.ArrayType(FLAT_TYPE))
+    def events(bodies: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("is_object", pa.bool_()), ("names", pa.list_(pa.string())), ("values", pa.list_(pa.string()))]))
+        return pa.array([page_events(body.as_py(), precedence, wanted) for body in bodies], kind)
 
-def flattened_entries(pages: DataFrame, keep: tuple = (), precedence: str = "last") -> DataFrame:
-    """Usable entries with ``is_object`` and ``flat`` (name -> JSON text) added."""
-    return with_flat(unpack_event_pages(pages, keep=keep), "item", precedence)
+    return events
 
 
-def entry_reason(flat_entries: DataFrame) -> DataFrame:
-    """Add ``reason``: NULL for a valid entry, else why loading rejects it."""
-    def has(k):
-        return F.array_contains(F.map_keys("flat"), k)
+def page_entries(pages: DataFrame, keep: tuple = (), precedence: str = "last", fields: tuple | None = None) -> DataFrame:
+    """Every entry of usable pages, flattened, and every rejected page.
 
+    Columns: page_id, ``keep``, pos (NULL for a page), flat (name -> JSON text)
+    and reason (NULL for a valid entry, else why loading rejects it). ``fields``
+    limits ``flat`` to the names that are needed. Each body is parsed once.
+    """
+    body = F.when(F.col("status_code") == 200, F.col("body"))
+    parsed = pages.select("page_id", "status_code", *keep, _events_udf(precedence, fields)(body).alias("events"))
+    rows = parsed.select("page_id", "status_code", *keep, F.col("events").isNull().alias("rejected"), F.posexplode_outer("events").alias("pos", "event"))
+    rows = rows.where(F.col("rejected") | F.col("pos").isNotNull()).select(
+        "*", F.when(F.col("event.is_object"), F.map_from_arrays("event.names", "event.values")).alias("flat")
+    )
+    missing = lambda k: ~F.array_contains(F.map_keys("flat"), k)
     reason = (
-        F.when(~F.col("is_object"), F.lit("not_object"))
-        .when(~has("id"), F.lit("missing_id"))
-        .when(~has("event"), F.lit("missing_event"))
-        .when(~has("timestamp"), F.lit("missing_timestamp"))
+        F.when(F.col("rejected"), F.when(F.col("status_code") != 200, F.lit("status")).otherwise(F.lit("body")))
+        .when(F.col("flat").isNull(), F.lit("not_object"))
+        .when(missing("id"), F.lit("missing_id"))
+        .when(missing("event"), F.lit("missing_event"))
+        .when(missing("timestamp"), F.lit("missing_timestamp"))
     )
-    return flat_entries.withColumn("reason", reason)
+    return rows.select("page_id", *keep, F.col("pos").cast("int").alias("pos"), "flat", reason.alias("reason"))
+
+
+def flattened_entries(pages: DataFrame, keep: tuple = (), precedence: str = "last") -> DataFrame:
+    """Entries of usable pages that are JSON objects, with ``flat``."""
+    return page_entries(pages, keep, precedence).where(F.col("flat").isNotNull())
 
 
 def invalid_event_pages(pages: DataFrame) -> DataFrame:
     """Quarantine rows: rejected pages (pos NULL) and rejected entries, with reasons."""
-    entries = entry_reason(flattened_entries(pages)).where(F.col("reason").isNotNull())
-    return page_rejections(pages).unionByName(entries.select("page_id", "pos", "reason"))
+    return page_entries(pages, fields=("id", "event", "timestamp")).where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")

@@ -99,11 +99,10 @@ def clear_stage(spark: SparkSession, path: str, like: DataFrame) -> None:
 
 
 def write_evidence(violations: DataFrame, path: str) -> int:
-    """Write a failed check's violating keys; returns how many there are. An
-    empty result leaves no evidence table behind (nothing is written)."""
-    from martops.operators.quality import _materialize_evidence
-
-    return _materialize_evidence(violations, path)
+    """Write a check's violating keys to a new folder and count what was written,
+    so that the mart is read once and a lost executor costs no more than its tasks."""
+    violations.write.parquet(path)
+    return violations.sparkSession.read.schema(violations.schema).parquet(path).count()
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:

@@ -10,21 +10,23 @@ day-partitioned event table kept under ``<output>/table``:
 
 A ``loaded`` flag tells fetched rows from starting rows; ``read_state`` drops
 it. Only the day partitions that hold an id of the batch or receive a row are
-rewritten (staged, then dynamically overwritten), so a batch costs in
-proportion to its own size. The merge is idempotent, so a batch replayed
-after a stop rewrites the same partitions the same way; the result does not
-depend on how pages were split into batches. There is no cursor: late events
-are loaded too.
+rewritten, so a batch costs in proportion to its own size. They are staged
+first: a batch that is replayed after a stop puts its ready stage in place
+again, whatever the stop left of the table. The result does not depend on how
+pages were split into batches. There is no cursor: late events are loaded too.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martops.operators.events import DAY_COL, EVENT_COLUMNS, latest_per_id, valid_events
-from martops.sources.event_pages import PAGE_SCHEMA, invalid_event_pages
+from martops.operators.events import DAY_COL, EVENT_COLUMNS, EVENT_FIELDS, latest_per_id, normalize_events
+from martops.operators.partitions import replace_partitions
+from martops.sources.event_pages import PAGE_SCHEMA, page_entries
 
 
 def initialize_table(initial: DataFrame, output: str) -> None:
@@ -39,11 +41,15 @@ def initialize_table(initial: DataFrame, output: str) -> None:
     )
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The partitioned state; its schema is stated, since a lone NULL day tells no type."""
+def _state_schema() -> str:
+    """The table's columns; a lone NULL day would tell no type."""
     kinds = {"timestamp": "timestamp_ntz"}
-    columns = [f"`{c}` {kinds.get(c, 'string')}" for c in EVENT_COLUMNS]
-    return spark.read.schema(", ".join([*columns, "loaded boolean", f"{DAY_COL} date"])).parquet(path)
+    return ", ".join([*[f"`{c}` {kinds.get(c, 'string')}" for c in EVENT_COLUMNS], "loaded boolean", f"{DAY_COL} date"])
+
+
+def _read_state(spark: SparkSession, output: str) -> DataFrame:
+    """The table's events. Rows without ``loaded`` only keep days in place that have no event left."""
+    return spark.read.schema(_state_schema()).parquet(f"{output}/table").where(F.col("loaded").isNotNull())
 
 
 def merge_loaded(previous: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -58,38 +64,45 @@ def merge_loaded(previous: DataFrame, fetched: DataFrame) -> DataFrame:
     return untouched.unionByName(best.select(*untouched.columns))
 
 
-def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output: str) -> None:
-    """Load one micro-batch of pages into the partitioned event table."""
-    invalid_event_pages(pages).write.mode("overwrite").parquet(f"{output}/quarantine/{batch_id:012d}")
-    fetched = valid_events(pages).select(*EVENT_COLUMNS)
-    stage = f"{output}/stage/{batch_id:012d}"
-    fetched.write.mode("overwrite").parquet(f"{stage}/fetched")
-    fetched = spark.read.parquet(f"{stage}/fetched")
-    table = _read_state(spark, f"{output}/table")
-    ids = fetched.select("id").dropDuplicates()
-    holding = table.select("id", DAY_COL).join(ids, "id", "left_semi").select(DAY_COL)
-    arriving = fetched.select(F.to_date("timestamp").alias(DAY_COL))
-    days = holding.unionByName(arriving).dropDuplicates().select(F.col(DAY_COL).alias("touched"))
-    # Events without a usable time live in the partition of the NULL day.
-    previous = table.join(days, F.col(DAY_COL).eqNullSafe(F.col("touched")), "left_semi")
-    merge_loaded(previous, fetched).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{stage}/partitions")
-    (
-        _read_state(spark, f"{stage}/partitions")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COL)
-        .parquet(f"{output}/table")
-    )
+def touched_days(table: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Days that hold an id of the batch or receive one; events without a usable time live in the NULL day."""
+    holding = table.select("id", DAY_COL).join(fetched.select("id").dropDuplicates(), "id", "left_semi").select(DAY_COL)
+    return holding.unionByName(fetched.select(F.to_date("timestamp").alias(DAY_COL))).dropDuplicates()
+
+
+def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output: str, job: str = "load") -> None:
+    """Load one micro-batch of pages into the partitioned event table.
+
+    ``job`` names the stream that counts the batches: another one's stages are not taken for its own.
+    """
+    stage = f"{output}/stage/{job}/{batch_id:012d}"
+
+    def next_days() -> DataFrame:
+        entries = normalize_events(page_entries(pages, fields=EVENT_FIELDS), keep=("reason",))
+        entries.write.mode("overwrite").parquet(f"{stage}/entries")
+        entries = spark.read.schema(entries.schema).parquet(f"{stage}/entries")
+        rejected = entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
+        rejected.write.mode("overwrite").parquet(f"{output}/quarantine/{job}/{batch_id:012d}")
+        fetched = entries.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        table = _read_state(spark, output)
+        days = touched_days(table, fetched)
+        named = days.withColumnRenamed(DAY_COL, "touched")
+        previous = table.join(named, F.col(DAY_COL).eqNullSafe(F.col("touched")), "left_semi")
+        return merge_loaded(previous, fetched).unionByName(days, allowMissingColumns=True)
+
+    replace_partitions(spark, f"{output}/table", stage, _state_schema(), DAY_COL, next_days)
 
 
 def start_event_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the continuous event load into
-    ``<output>/table``, which ``initialize_table`` must have created."""
+    ``<output>/table``, which ``initialize_table`` must have created. A load that
+    starts over needs a new checkpoint folder and a new output folder."""
     pages = spark.readStream.schema(PAGE_SCHEMA).parquet(landing)
+    job = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     writer = pages.writeStream.foreachBatch(
-        lambda df, batch_id: process_batch(spark, df, batch_id, output)
+        lambda df, batch_id: process_batch(spark, df, batch_id, output, job)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -97,4 +110,4 @@ def start_event_stream(
 
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """The current event table written by the stream."""
-    return _read_state(spark, f"{output}/table").select(*EVENT_COLUMNS)
+    return _read_state(spark, output).select(*EVENT_COLUMNS)

@@ -116,3 +116,22 @@ def test_impacted_dashboards_join_failed_checks_to_lineage(spark, sf001):
                     want.add((r.dashboard_id, r.element_id, m, kind))
     got = {tuple(r) for r in quality.impacted_dashboards(spark, sf001).collect()}
     assert got == want
+
+
+def test_evidence_follows_the_last_finished_run(spark):
+    registry = spark.createDataFrame([("BAD", 1, "K|S"), ("WORSE", 2, "K")], "mart_name string, position int, ids string")
+    registry = registry.selectExpr("*", "cast(null as string) exceptions", "cast(null as string) check_sql")
+    twice = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, s string")
+    home = new_run_dir(spark, "evidence_test")
+
+    def evidence():
+        return sorted((r.mart_name, r.evidence, r.key_values) for r in quality.current_evidence(spark, registry, home).collect())
+
+    quality.check_marts(spark, registry, {"BAD": lambda: twice, "WORSE": lambda: twice}, {}, home)
+    both = [("BAD", "TEMP.BAD_duplicates", ["1", None]), ("WORSE", "TEMP.WORSE_duplicates", ["1"])]
+    assert evidence() == both
+    quality.check_marts(spark, registry, {"BAD": lambda: twice.distinct(), "WORSE": lambda: twice}, {}, home)
+    assert evidence() == both[1:]
+    assert spark.read.parquet(f"{home}/outbox").count() == 3
+    quality.check_marts(spark, registry, {}, {}, home)
+    assert evidence() == []
