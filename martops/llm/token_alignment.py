@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,9 +26,17 @@ from tokenizers import Tokenizer
 
 from martops.session import read_table, stored
 
-#: Bytes of text whose links are looked up together; a longer text is on its own.
-BLOCK_BYTES = 1 << 22
+#: Characters of text whose links are looked up together; a longer text is on its own.
+BLOCK_SIZE = 1 << 21
+#: Different words that a process remembers, about, and words that are aligned together.
+_REMEMBERED, _TOGETHER = 300_000, 1000
 _B_IDS = 1 << 24
+#: White space as Unicode defines it, and words with the white space before them. Pieces such as
+#: ``;\\r`` join a carriage return to what it follows, so no word ends before one.
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+(?:\\r[{_SPACES}]*[^{_SPACES}]*)*|[{_SPACES}]+")
+#: A word that words under study follow, so that they need not start a text.
+_BEFORE = " a"
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -65,6 +74,10 @@ class Aligner:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         spelled = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.b_words = Vocabulary(spelled, ",", ";")
+        self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
+        if any(re.search(f"[^▁][▁{_SPACES.replace(chr(13), '')}]", n) for n in names):
+            raise ValueError("a piece reaches over the border between a word and the white space after it")
 
     @staticmethod
     def byte_ends(ids: np.ndarray, spans: np.ndarray, character_ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -84,33 +97,68 @@ class Aligner:
         anchor = anchors[np.searchsorted(anchors, np.arange(len(ids)))]
         return ends[anchor] - (until[anchor] - until)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None]:
-        """Per text the ids of both tokenizers and their ends in a blank and the text; None where they don't decode to that."""
+    def _tokens(self, whole: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers and their ends; None unless both decode to ``whole``, which starts with a blank."""
         numbers = lambda pairs: np.fromiter(chain.from_iterable(pairs), np.int64, 2 * len(pairs)).reshape(-1, 2)
-        for text in texts:
-            if not text:
-                yield None
-                continue
-            whole = " " + text
-            a, b = self.a.encode(whole, add_special_tokens=False), self.b.encode(text, return_type="offset_mapping", return_bytes=False)
-            data, a_ids, b_ids = whole.encode(), a.ids, b["ids"]
-            if any(b"".join([v.spelled[i] for i in ids]) != data for v, ids in ((self.a_words, a_ids), (self.b_words, b_ids))):
-                yield None
-                continue
-            starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-            character_ends = np.concatenate((starts, [len(data)]))
-            a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-            a_ends = self.byte_ends(a_ids, numbers(a.offsets), character_ends, self.a_words.sizes)
-            b_spans = numbers(b["offsets"]) + 1  # these leave out the blank
-            yield a_ids, a_ends, b_ids, self.byte_ends(b_ids, b_spans, character_ends, self.b_words.sizes)
-
-    def groups_text(self, a: np.ndarray, a_cut: np.ndarray, b: np.ndarray, b_cut: np.ndarray) -> bytes:
-        """Ids of the tokens between cuts: ``a1,a2|b1;a3|b2,b3``."""
+        a, b = self.a.encode(whole, add_special_tokens=False), self.b.encode(whole[1:], return_type="offset_mapping", return_bytes=False)
+        data, a_ids, b_ids = whole.encode(), a.ids, b["ids"]
+        if any(b"".join([v.spelled[i] for i in ids]) != data for v, ids in ((self.a_words, a_ids), (self.b_words, b_ids))):
+            return None
+        starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+        character_ends = np.concatenate((starts, [len(data)]))
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
+        b_spans = numbers(b["offsets"]) + 1  # these leave out the blank
+        return a_ids, self.byte_ends(a_ids, numbers(a.offsets), character_ends, self.a_words.sizes), b_ids, self.byte_ends(b_ids, b_spans, character_ends, self.b_words.sizes)
+
+    def _align_words(self, words: list[str]) -> list[tuple | None]:
+        """Align words that may follow each other in a text; None for words that don't decode to themselves."""
+        found = self._tokens(_BEFORE + "".join(words))
+        if found is None:
+            return [None] if len(words) == 1 else [self._align_words([w])[0] for w in words]
+        a, a_ends, b, b_ends = found
+        a_cut, b_cut = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
         a_group, b_group = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
-        out = np.empty(len(a) + len(b), f"S{max(self.a_words.inner.itemsize, self.b_words.inner.itemsize)}")
-        out[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = np.where(a_cut, self.a_words.last[a], self.a_words.inner[a])
-        out[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = np.where(b_cut, self.b_words.last[b], self.b_words.inner[b])
-        return out.tobytes().replace(b"\0", b"")[:-1]
+        text = np.empty(len(a) + len(b), f"S{max(self.a_words.inner.itemsize, self.b_words.inner.itemsize)}")
+        text[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = np.where(a_cut, self.a_words.last[a], self.a_words.inner[a])
+        text[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = np.where(b_cut, self.b_words.last[b], self.b_words.inner[b])
+        links = a[a_cut] * _B_IDS + b[b_cut]
+        borders = len(_BEFORE) + np.concatenate(([0], np.cumsum([len(w.encode()) for w in words])))
+        a_at, b_at, cut_at = (np.searchsorted(ends, borders, "right").tolist() for ends in (a_ends, b_ends, a_ends[a_cut]))
+        width, text, links = text.itemsize, text.tobytes(), links.tobytes()
+        return [
+            (text[width * (a_at[k] + b_at[k]) : width * (a_at[k + 1] + b_at[k + 1])].replace(b"\0", b""), links[8 * cut_at[k] : 8 * cut_at[k + 1]],
+             a_at[k + 1] - a_at[k], b_at[k + 1] - b_at[k])
+            for k in range(len(words))
+        ]
+
+    def align(self, texts: list[str | None]) -> list[tuple[bytes, bytes, int, int] | None]:
+        """Groups (``a1,a2|b1;a3|b2,b3``), links and numbers of tokens per text; None where there are none.
+
+        Neither tokenizer has a token that reaches over the border between a
+        word and the white space after it, so every different word is aligned
+        once and remembered, with the white space before it.
+        """
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        wanted = set(chain.from_iterable(split))
+        if len(self.known) > _REMEMBERED:  # words that are still in use come back from the older ones
+            self.known, self.older = {}, self.known
+        self.known.update((w, self.older[w]) for w in wanted & self.older.keys())
+        missing = wanted - self.known.keys()
+        last = {w for w in missing if w[-1] in _SPACES or "▁" in w}  # only at a text's end, or spelled otherwise
+        words = list(missing - last)
+        for k in range(0, len(words), _TOGETHER):
+            part = words[k : k + _TOGETHER]
+            self.known.update(zip(part, self._align_words(part), strict=True))
+        self.known.update((w, self._align_words([w])[0]) for w in last)
+        out = []
+        for row in split:
+            found = [self.known[w] for w in row]
+            if not found or None in found:
+                out.append(None)
+                continue
+            groups, links, n_a, n_b = zip(*found, strict=True)
+            out.append((b"".join(groups)[:-1], b"".join(links), sum(n_a), sum(n_b)))
+        return out
 
 
 _ALIGNED = "block long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<int>, asked array<long>, times array<long>"
@@ -120,35 +168,27 @@ def _aligned(byte_level: str, pieces: bytes, batches: Iterator[pa.RecordBatch])
     """Align texts block by block; ``links`` are places in the block's list of different links, kept by its first document."""
     aligner, block = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
 
-    def finish(rows: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = [len(found) for found in links]
-        asked, place, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-        cuts = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-        first = lambda values: pa.array([values] + [None] * (len(rows) - 1), pa.list_(pa.int64()))
-        ids, n_a, n_b, digests = zip(*rows, strict=True)
-        places = pa.ListArray.from_arrays(cuts, pa.array(place.astype(np.int32)))
-        columns = [pa.array([block] * len(rows)), pa.array(ids, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(digests), places, first(asked), first(times)]
+    def finish(ids: list, found: list[tuple | None]) -> pa.RecordBatch:
+        groups, links, n_a, n_b = zip(*[row or (b"", b"", 0, 0) for row in found], strict=True)
+        asked, place, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True, return_counts=True)
+        cuts = np.concatenate(([0], np.cumsum([len(row) // 8 for row in links]))).astype(np.int32)
+        digests = [hashlib.sha256(row).hexdigest() if row else "" for row in groups]
+        first = lambda values: pa.array([values] + [None] * (len(ids) - 1), pa.list_(pa.int64()))
+        places = pa.ListArray.from_arrays(pa.array(cuts), pa.array(place.astype(np.int32)))
+        columns = [pa.array([block] * len(ids)), pa.array(ids, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(digests), places, first(asked), first(times)]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _ALIGNED.split(", ")])
 
-    rows, links, held = [], [], 0
+    ids, texts, held = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1)), strict=True):
-            size = len(text or "")
-            if rows and held + size > BLOCK_BYTES:
-                yield finish(rows, links)
-                rows, links, held, block = [], [], 0, block + 1
-            held += size
-            found = next(aligner.encode([text]))
-            if found is None:
-                rows.append((doc_id, 0, 0, ""))
-                links.append(np.zeros(0, np.int64))
-                continue
-            a, a_ends, b, b_ends = found
-            a_cut, b_cut = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
-            rows.append((doc_id, len(a), len(b), hashlib.sha256(aligner.groups_text(a, a_cut, b, b_cut)).hexdigest()))
-            links.append(a[a_cut] * _B_IDS + b[b_cut])
-    if rows:
-        yield finish(rows, links)
+            if texts and held + len(text or "") > BLOCK_SIZE:
+                yield finish(ids, aligner.align(texts))
+                ids, texts, held, block = [], [], 0, block + 1
+            held += len(text or "")
+            ids.append(doc_id)
+            texts.append(text)
+    if texts:
+        yield finish(ids, aligner.align(texts))
 
 
 def _judged(aligned: pa.Table, counts: pa.Table) -> pa.Table:

@@ -60,7 +60,7 @@ def check(rows, texts):
 
 
 def test_odd_texts_in_small_blocks(spark, monkeypatch):
-    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(token_alignment, "BLOCK_SIZE", 100)
     texts = [
         None, "", " ", "a", "plain words and plain words", "  two blanks\n\n\ttab ", "é ü ñ naïve", "漢字仮名 龘靐齉", "😀👩‍👩‍👧 🏳️‍🌈x", "a▁b", "▁", "<|endoftext|> <s> </s> <unk> <0x41>",
         "nul\x00here", "ᚠᛇᚻ ꙮ", "é́", "x" * 300, "  　", "𐍈𐍈 mixed 𝔘𝔫𝔦", "\r\n\r\n",
