@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from martops.operators import catalog as cat
 from martops.operators import folders as fld
+from martops.operators.names import similar_names
 from martops.session import ensure_checkpoint_dir, new_run_dir, read_table
 
 SUBTREE_ROOTS = ["Analytics", "Archive", "Loop 00"]
@@ -110,6 +111,13 @@ def unmatched_bi_users(spark: SparkSession, folder: str) -> DataFrame:
     return j.where(F.col("matches") != 1).select("user_id", "display_name", "dashboards", "matches")
 
 
+def suggest_creator_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Active employees who may be a dashboard owner whose name matches no one exactly."""
+    owners = unmatched_bi_users(spark, folder).where("matches = 0").select("user_id", "display_name")
+    staff = _t(spark, folder, "employees").where(F.col("active") == F.lit(True)).select("employee_id", "name", "email")
+    return similar_names(owners, staff).select("user_id", "display_name", "employee_id", "name", "email", "typos")
+
+
 # ---- elements and lineage -------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martops.functions.events import event_time, field, null_to_empty
 from martops.operators.checks import missing_rows
+from martops.operators.estimates import missing_share
 from martops.operators.events import (
     EVENT_COLUMNS,
     EVENT_FIELDS,
@@ -25,7 +26,7 @@ from martops.operators.events import (
     stage_events,
     valid_events,
 )
-from martops.session import new_run_dir, read_table
+from martops.session import new_run_dir, read_table, stored
 from martops.sources import event_pages as pages_src
 
 # First cursor when the loaded table is empty.
@@ -124,6 +125,12 @@ def events_missing_from_target(spark: SparkSession, folder: str) -> DataFrame:
     return missing_rows(source, _target(spark, folder), ["id"], "report_date", COMPLETENESS_AS_OF)
 
 
+def approx_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct events were fetched for each day, and how many of them the loaded table lacks."""
+    fetched = stored(valid_events(_pages(spark, folder)).select("id", F.to_date("timestamp").alias("day")), "fetched-ids")
+    return missing_share(fetched, _target(spark, folder), "day", "id")
+
+
 def events_lost_behind_mark(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched events older than the cursor whose ids the table lacks: an
     incremental load from the cursor never inserts them."""

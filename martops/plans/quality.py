@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martops.operators.catalog import registered_names, token_lineage
 from martops.operators.checks import duplicate_keys, live_duplicates
 from martops.operators.events import valid_events
 from martops.operators.quality import (
@@ -24,6 +25,7 @@ from martops.operators.quality import (
     quality_suite,
     run_assertions,
 )
+from martops.operators.spread import spread
 from martops.session import new_run_dir, read_table
 from martops.sources.tables import write_alerts
 
@@ -147,6 +149,24 @@ def run_sql_assertions(spark: SparkSession, folder: str) -> DataFrame:
     return run_assertions(spark, bundled_assertions())
 
 
+def failure_spread(registry: DataFrame, results: DataFrame) -> DataFrame:
+    """Marts that a failed check may have spoiled: mart_name, distance and origins.
+
+    A mart is built from those whose names are whole tokens of its source query.
+    """
+    sources = registry.where("mart_name IS NOT NULL AND check_sql IS NOT NULL").select(F.col("mart_name").alias("query_id"), F.col("check_sql").alias("sql"))
+    edges = token_lineage(sources, registered_names(registry)).select(F.col("query_id").alias("node"), F.explode("marts").alias("source"))
+    failed = results.where((F.col("passed") == F.lit(False)) & F.col("mart_name").isNotNull()).select(F.col("mart_name").alias("node"))
+    return spread(edges, failed).groupBy(F.col("node").alias("mart_name")).agg(
+        F.min("distance").alias("distance"), F.array_sort(F.collect_set("origin")).alias("origins")
+    )
+
+
+def mart_failure_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts spoiled by failed quality checks, directly or through marts built from other marts."""
+    return failure_spread(read_table(spark, folder, "data_marts"), run_quality_suite(spark, folder))
+
+
 def impacted(results: DataFrame, lineage: DataFrame) -> DataFrame:
     """Live dashboards and elements reading a mart whose check failed, with
     the error type of that check (one row per distinct combination)."""
