@@ -4,11 +4,11 @@ The API returns events ascending from a ``begin`` time, at most ``page_size``
 per request. A full page is followed by a request from its last event's
 second (so events of that second come again); a short or empty page ends the
 read. Requests are made by a caller-supplied ``fetch_page(domain, begin,
-limit, after)`` returning the page's event objects (dicts with an epoch
-``timestamp``), so the network client stays outside the library. ``after`` is
-None, or the last event already received when a full page lies inside one
-second: then the time cursor cannot advance and the request must continue
-after that event (the API's paging token serves this).
+limit, after)`` returning a ``Reply``, so the network client stays outside the
+library; any status but 200 ends the read with an error. ``after`` is None, or
+the last event already received when a full page lies inside one second: then
+the time cursor cannot advance and the request must continue after that event
+(the API's paging token serves this).
 
 The time range is cut into half-open slices, one input partition each, so
 many executors page through the log in parallel; each keeps only events of
@@ -23,16 +23,33 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from email import utils
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from martops.functions.events import with_flat
+from martops.functions.json_walk import flatten_text
+from martops.operators.events import normalize_events
+
 SCHEMA = "domain string, slice int, page int, pos int, timestamp double, item string"
 SOURCE_NAME = "martops_event_log"
 
 
+class Reply(NamedTuple):
+    """What the API sent back: its status and the page's events as JSON texts."""
+
+    status: int
+    events: list[str]
+
+
+class RejectedRequest(RuntimeError):
+    """The API replied with a status other than 200."""
+
+
 class StalledPage(RuntimeError):
     """A full page inside one second: paging from its last second cannot advance."""
 
@@ -49,27 +66,38 @@ class _Slice(InputPartition):
         self.domain, self.index, self.lo, self.hi = domain, index, lo, hi
 
 
-def page_through(fetch, domain: str, lo: int, hi: int, page_size: int):
+def event_seconds(item: str) -> float | None:
+    """When an event happened: its last ``timestamp`` at any depth, to the microsecond; None without a number there."""
+    _, names, values = flatten_text(item)
+    try:
+        return round(float(dict(zip(names or [], values or [], strict=True))["timestamp"]), 6)
+    except (KeyError, ValueError):
+        return None
+
+
+def page_through(fetch: Callable[..., Reply], domain: str, lo: int, hi: int, page_size: int) -> Iterator[tuple[int, int, float, str]]:
     """Yield (page, pos, timestamp, item) for events in [lo, hi) seconds."""
     cursor, page, after = lo, 0, None
     while True:
-        items = fetch(domain, begin_text(cursor), page_size, after)
-        for pos, item in enumerate(items):
-            ts = float(item["timestamp"])
-            if lo <= ts < hi:
-                yield page, pos, ts, json.dumps(item)
-        if len(items) < page_size:
+        reply = fetch(domain, begin_text(cursor), page_size, after)
+        if reply.status != 200:
+            raise RejectedRequest(f"{domain}: status {reply.status} for events from {begin_text(cursor)}")
+        times = [event_seconds(item) for item in reply.events]
+        for pos, (ts, item) in enumerate(zip(times, reply.events, strict=True)):
+            if ts is not None and lo <= ts < hi:
+                yield page, pos, ts, item
+        if len(reply.events) < page_size:
             return
-        last = math.floor(float(items[-1]["timestamp"]))
+        last = max((math.floor(ts) for ts in times if ts is not None), default=cursor)
         if last >= hi:
             return
         if last > cursor:
             cursor, after = last, None
-        elif after is not None and items[-1] == after:
+        elif after is not None and reply.events[-1] == after:
             raise StalledPage(f"{domain}: paging does not advance past second {cursor}")
         else:
             # A full page inside one second: continue after its last event.
-            after = items[-1]
+            after = reply.events[-1]
         page += 1
 
 
@@ -95,9 +123,15 @@ class _Reader(DataSourceReader):
             yield (partition.domain, partition.index, page, pos, ts, item)
 
 
+def fetched_events(log: DataFrame) -> DataFrame:
+    """Rows of ``read_event_log`` as domain and the loaded table's columns, each event once."""
+    flat = with_flat(log.select("domain", "item"), "item").where(F.col("flat").isNotNull())
+    return normalize_events(flat.select("domain", "flat")).where(F.col("timestamp").isNotNull()).distinct()
+
+
 def read_event_log(
     spark: SparkSession,
-    fetch_page: Callable[[str, str, int], list],
+    fetch_page: Callable[..., Reply],
     domains: list[str],
     begin: dt.datetime,
     end: dt.datetime,

@@ -8,7 +8,7 @@ from email import utils
 
 import pytest
 
-from martops.sources.event_log import StalledPage, page_through, read_event_log
+from martops.sources.event_log import RejectedRequest, Reply, StalledPage, event_seconds, page_through, read_event_log
 
 
 def fake_api(events):
@@ -19,8 +19,9 @@ def fake_api(events):
         start = utils.parsedate_to_datetime(begin).timestamp()
         rows = [(t, i) for t, i in ordered if t >= start]
         if after is not None:
-            rows = [r for r in rows if r > (after["timestamp"], after["id"])]
-        return [{"id": i, "timestamp": t} for t, i in rows][:limit]
+            last = json.loads(after)
+            rows = [r for r in rows if r > (last["timestamp"], last["id"])]
+        return Reply(200, [json.dumps({"id": i, "timestamp": t}) for t, i in rows][:limit])
 
     return fetch
 
@@ -39,7 +40,7 @@ def test_full_page_inside_one_second_continues_after_its_last_event():
 
 def test_paging_that_never_advances_raises():
     def stuck(domain, begin, limit, after=None):
-        return [{"id": "a", "timestamp": 5.5}, {"id": "b", "timestamp": 5.6}]
+        return Reply(200, ['{"id": "a", "timestamp": 5.5}', '{"id": "b", "timestamp": 5.6}'])
 
     with pytest.raises(StalledPage):
         list(page_through(stuck, "x", 5, 10, 2))
@@ -54,3 +55,13 @@ def test_slices_give_the_same_distinct_events(spark):
     many = read_event_log(spark, fetch, ["d"], begin, end, slices=7, page_size=30)
     ids = lambda df: {json.loads(r.item)["id"] for r in df.collect()}
     assert ids(one) == ids(many) == {i for _, i in events}
+
+
+def test_other_status_ends_the_read():
+    with pytest.raises(RejectedRequest, match="503"):
+        list(page_through(lambda *_: Reply(503, []), "x", 5, 10, 2))
+
+
+def test_time_of_an_event_is_its_last_one():
+    assert event_seconds('{"timestamp": 1, "m": {"timestamp": 2.5}}') == 2.5
+    assert event_seconds('{"m": 1}') is None and event_seconds('{"timestamp": null}') is None
