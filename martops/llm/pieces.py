@@ -32,6 +32,8 @@ _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 DROPOUT = 0.1
 #: Units remembered per process when nothing is skipped, and the greatest length of units that are split together.
 _REMEMBERED, _SHORT = 150_000, 32
+#: Size of the tables that merges are looked up in, as a power of two.
+_SLOT_BITS = 20
 #: Texts that are encoded together.
 _TOGETHER = 256
 
@@ -84,9 +86,24 @@ class Splitter:
         pairs = np.array(left, np.int64) << 21 | np.array(right, np.int64)
         by_pair = np.argsort(pairs)
         self.pairs, self.ranks = pairs[by_pair], np.array(ranks, np.int32)[by_pair]
+        self.slots = self._hashed()
         self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
         self.key, self.skipped = mix(np.array([key], np.uint64)), int(dropout * (1 << 32))
 
+    def _slot(self, pairs: np.ndarray, level: int) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(self._SPREAD + 2 * level * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+    def _hashed(self) -> list[np.ndarray]:
+        """Tables from hashed pairs to their places in ``pairs``; pairs that lose their slot move to the next table."""
+        slots, left = [], np.arange(len(self.pairs), dtype=np.int32)
+        while len(left):
+            table = np.zeros(1 << _SLOT_BITS, np.int32)
+            slot = self._slot(self.pairs[left], len(slots))
+            table[slot] = left
+            slots.append(table)
+            left = left[table[slot] != left]
+        return slots
+
     def _places(self, first: np.ndarray, size: int) -> np.ndarray:
         """Hashed places of ``size`` characters from each first one on."""
         return mix((first[:, None] + np.arange(size, dtype=np.uint64)) ^ self.key)
@@ -97,12 +114,18 @@ class Splitter:
         A candidate is the same pair in the same place only once, so deciding
         when it comes up equals deciding when the agenda reaches it.
         """
-        wanted = left.astype(np.int64) << 21 | right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        shape = left.shape
+        wanted = (left.astype(np.int64) << 21 | right).ravel()
+        at = self.slots[0][self._slot(wanted, 0)]
         merges = self.pairs[at] == wanted
+        for level in range(1, len(self.slots)):
+            other = np.flatnonzero(~merges)
+            there = self.slots[level][self._slot(wanted[other], level)]
+            at[other] = there
+            merges[other] = self.pairs[there] == wanted[other]
         if self.skipped:
-            merges &= (places ^ wanted.view(np.uint64)) * np.uint64(self._SPREAD) >> np.uint64(32) >= self.skipped
-        return np.where(merges, self.ranks[at], self.none)
+            merges &= (places.ravel() ^ wanted.view(np.uint64)) * np.uint64(self._SPREAD) >> np.uint64(32) >= self.skipped
+        return np.where(merges, self.ranks[at], self.none).reshape(shape)
 
     def _skips(self, pair: int, place: int) -> bool:
         return ((place ^ pair) * self._SPREAD & 0xFFFFFFFFFFFFFFFF) >> 32 < self.skipped
@@ -133,17 +156,18 @@ class Splitter:
                     heappush(agenda, (rank, a, pieces[a], pieces[b]))
         return self._spelled([p for p in pieces if p >= 0])
 
-    def split(self, units: list[str], first: np.ndarray | None = None) -> list[bytes]:
+    def split(self, units: list[str], first: np.ndarray | None = None, most: int = 1 << 30) -> list[bytes]:
         """Piece ids of many short units, as bytes of 32-bit integers.
 
         ``first`` has the place of each unit's first character (0 if not given).
+        Units of more than ``most`` characters stay empty.
         Units of one length are split together: in every round each makes the
         merge that its agenda has on top.
         """
         out: list[bytes] = [b""] * len(units)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
         first = np.zeros(len(units), np.uint64) if first is None else first
-        for size in np.unique(lengths):
+        for size in np.unique(lengths[lengths <= most]):
             index = np.flatnonzero(lengths == size)
             pieces = self.char_ids[np.array([units[i] for i in index], f"<U{size}").view(np.uint32).reshape(-1, size)]
             places = self._places(first[index], size)
@@ -188,12 +212,10 @@ class Encoder:
 
     def _split(self, units: list[str], first: np.ndarray) -> list[bytes]:
         """Piece ids of units whose first characters have the given places."""
-        short = [k for k, u in enumerate(units) if len(u) <= _SHORT]
-        if len(short) == len(units):
-            return self.splitter.split(units, first)
-        out = [b"" if len(u) <= _SHORT else self.splitter.split_long(u, int(place)) for u, place in zip(units, first, strict=True)]
-        for k, found in zip(short, self.splitter.split([units[k] for k in short], first[short]), strict=True):
-            out[k] = found
+        out = self.splitter.split(units, first, _SHORT)
+        for k, unit in enumerate(units):
+            if len(unit) > _SHORT:
+                out[k] = self.splitter.split_long(unit, int(first[k]))
         return out
 
     def _recall(self, units: list[str]) -> list[bytes]:
