@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martops.llm.text_arrays import mix
+from martops.llm.text_arrays import mix, release_memory
 from martops.session import read_table
 
 SPACE = "▁"
@@ -295,6 +295,7 @@ def encode_documents(documents: DataFrame, model_path: str, seed: int = 17, drop
                 pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(np.concatenate(rows)))
                 restored = [decoder.decode(row.tolist()) == text for row, text in zip(rows, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(sizes), pa.array(restored)], ["doc_id", "pieces", "n_pieces", "restored"])
+            release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, pieces array<int>, n_pieces long, restored boolean")
 

@@ -170,6 +170,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def redacted(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text with its spans, overlapping ones joined, replaced by ``[secret]``."""
     out = []
+    ta.release_memory()
     for value, start, end in zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True):
         parts, at = [], 0
         for a, b in sorted(zip(start or [], end or [], strict=True)):
