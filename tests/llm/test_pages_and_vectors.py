@@ -83,6 +83,23 @@ def test_neighbours_against_all_distances(spark):
     assert [i for i, _ in found[100]] == list(range(101, 111))
 
 
+def test_neighbours_inside_a_tight_cluster(spark):
+    """Thousands of nearly equal vectors share all symbols; the last part of the strings still tells them apart."""
+    rng = np.random.default_rng(2)
+    tight = rng.normal(size=64) + 0.001 * rng.normal(size=(6000, 64))
+    vectors = np.concatenate((tight, rng.normal(size=(2000, 64)))).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found: dict[int, set] = {}
+    for r in neighbours.nearest(frame, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = {True: [], False: []}
+    for query, near in found.items():
+        distance = ((vectors.astype(float) - vectors[query].astype(float)) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits[query < 6000].append(len(near & set(np.argsort(distance)[:10].tolist())) / 10)
+    assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9
+
+
 def test_few_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0])], "vec_id long, embedding array<float>")
     assert [(r.vec_id, r.score) for r in neighbours.nearest(frame, F.lit(True)).orderBy("query_id").collect()] == [(1, 1.0), (0, 1.0)]
