@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ DROPOUT = 0.1
 _REMEMBERED, _SHORT = 150_000, 32
 #: Size of the tables that merges are looked up in, as a power of two.
 _SLOT_BITS = 20
-#: Texts that are encoded together.
-_TOGETHER = 256
+#: Most texts and bytes that are encoded together (a longer text stands alone), and units that are split together.
+_TEXTS, _BYTES, _UNITS = 256, 1 << 20, 1 << 16
 
 
 class Vocabulary(NamedTuple):
@@ -212,7 +213,9 @@ class Encoder:
 
     def _split(self, units: list[str], first: np.ndarray) -> list[bytes]:
         """Piece ids of units whose first characters have the given places."""
-        out = self.splitter.split(units, first, _SHORT)
+        out: list[bytes] = []
+        for k in range(0, len(units), _UNITS):
+            out += self.splitter.split(units[k : k + _UNITS], first[k : k + _UNITS], _SHORT)
         for k, unit in enumerate(units):
             if len(unit) > _SHORT:
                 out[k] = self.splitter.split_long(unit, int(first[k]))
@@ -276,19 +279,30 @@ def text_column(vocabulary: Vocabulary, pieces: Column) -> Column:
     return decode(pieces)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut rows (id, text) into parts that are encoded together."""
+    start = size = 0
+    for row, length in enumerate(pc.binary_length(batch.column(1)).fill_null(0).to_pylist()):
+        if row > start and (size + length > _BYTES or row - start == _TEXTS):
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+        size += length
+    if len(batch):
+        yield batch.slice(start)
+
+
 def encode_documents(documents: DataFrame, model_path: str, seed: int = 17, dropout: float = DROPOUT) -> DataFrame:
     """doc_id, pieces, n_pieces and ``restored``: whether decoding gives the text again.
 
     Null and empty texts have no pieces and count as restored. Repeated rows are
-    encoded alike. A few hundred texts are held at a time.
+    encoded alike. A few hundred texts or one long text are held at a time.
     """
     vocabulary = load_vocabulary(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = Encoder(vocabulary, seed, dropout), Decoder(vocabulary)
         for batch in batches:
-            for start in range(0, len(batch), _TOGETHER):
-                part = batch.slice(start, _TOGETHER)
+            for part in _parts(batch):
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 rows = encoder.encode(texts)
                 sizes = np.array([len(row) for row in rows], np.int64)
