@@ -137,7 +137,15 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
                 total += x.T @ np.column_stack((x, part.column(1).to_numpy()))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
-    partial = labelled.select("statistics", "label").coalesce(PARTIAL_SUMS).mapInArrow(add_up, "total binary")
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES + 1) * (FEATURES + 2))
+        for batch in batches:
+            for sums in batch.column(0):
+                total += np.frombuffer(sums.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    sums = labelled.select("statistics", "label").mapInArrow(add_up, "total binary").withColumn("part", F.spark_partition_id())
+    partial = sums.repartition(PARTIAL_SUMS, "part").sortWithinPartitions("part").select("total").mapInArrow(combine, "total binary")
     total = sum((np.frombuffer(row.total).reshape(FEATURES + 1, FEATURES + 2) for row in partial.collect()), np.zeros((FEATURES + 1, FEATURES + 2)))
     rows = total[-1, -2]
     if not rows:
