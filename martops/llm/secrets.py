@@ -52,9 +52,11 @@ def token_spans(text: str) -> list[tuple[str, int, int, str]]:
     A token that reaches beyond a base span is judged as a whole.
     """
     found = base_spans(text)
-    taken = [(start, end) for _, start, end, _ in found]
+    known, at, covered = len(found), 0, 0
     for m in TOKEN.finditer(text):
-        if not any(start <= m.start() and m.end() <= end for start, end in taken):
+        while at < known and found[at][1] <= m.start():
+            covered, at = max(covered, found[at][2]), at + 1
+        if m.end() > covered:
             found.append(("token", m.start(), m.end(), m[0]))
     for kind, pattern in (("plain", PLAIN), ("figure", FIGURE)) if found else ():
         if longest := max(pattern.finditer(text), key=lambda m: m.end() - m.start(), default=None):
@@ -111,10 +113,20 @@ def fit_formats(values: dict[str, list[str]]) -> FormatModel:
 
 
 def _examples(tokens: DataFrame) -> dict[str, list[str]]:
+    """The first ``EXAMPLES`` distinct values of each kind in hash order.
+
+    Hashes are spread evenly, so a kind's count tells below which hash they lie,
+    and only about twice as many values are sorted, however many there are.
+    """
     values = tokens.select(F.explode("tokens").alias("t")).select("t.kind", "t.value").where("kind != 'token'").distinct()
-    first = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    place = F.xxhash64("value")
+    below = F.lit(False)
+    for row in values.groupBy("kind").count().collect():
+        highest = min((1 << 63) - 1, (2 * EXAMPLES + 100 << 64) // row["count"] - (1 << 63))
+        below |= (F.col("kind") == row.kind) & (place <= highest)
+    first = F.row_number().over(Window.partitionBy("kind").orderBy(place, "value"))
     found: dict[str, list[str]] = {}
-    for row in values.withColumn("n", first).where(F.col("n") <= EXAMPLES).orderBy("kind", "n").collect():
+    for row in values.where(below).withColumn("n", first).where(F.col("n") <= EXAMPLES).orderBy("kind", "n").collect():
         found.setdefault(row.kind, []).append(row.value)
     return found
 

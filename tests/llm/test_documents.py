@@ -8,10 +8,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martops.llm import automata, fingerprints, jaccard_join, mixing, pieces, quality, secrets, sharding, toxicity
 from martops.session import read_table
@@ -168,6 +170,28 @@ def test_secrets_without_a_keyword(spark):
     assert [found[300 + k] for k in range(5)] == ["see [secret] there"] * 2 + [f"see {value} there" for value in alone[2:]]
 
 
+def test_tokens_beside_known_patterns():
+    """Tokens inside a known pattern are left out, in random texts as in a long one full of made-up credentials."""
+    rng = random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choice(["token=", "secret: ", "AKIA", "0123456789abcdef0", "ABCDEFGHIJKLMN", " ", "'", "xyz."]) for _ in range(12))
+        base = secrets.base_spans(text)
+        tokens = {m.span() for m in secrets.TOKEN.finditer(text) if not any(a <= m.start() and m.end() <= b for _, a, b, _ in base)}
+        assert {(a, b) for kind, a, b, _ in secrets.token_spans(text) if kind == "token"} == tokens
+    full = "password=abcdefgh12345678 " * 160_000
+    begin = time.process_time()
+    assert sum(kind == "assign" for kind, *_ in secrets.token_spans(full)) == 160_000
+    assert time.process_time() - begin < 20
+
+
+def test_examples_are_the_first_of_each_kind(spark):
+    values = [("hex", f"{i:016x}") for i in range(6000)] + [("plain", f"word{i}") for i in range(10)]
+    rows = spark.createDataFrame([([{"kind": kind, "value": value}],) for kind, value in values], "tokens array<struct<kind: string, value: string>>")
+    found = secrets._examples(rows)
+    hashed = spark.createDataFrame(values, "kind string, value string").where("kind = 'hex'").orderBy(F.xxhash64("value")).limit(secrets.EXAMPLES)
+    assert found["hex"] == [r.value for r in hashed.collect()] and len(found["plain"]) == 10
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(2)
     keys = ["KEY-" + "".join(rng.choice("0123456789") for _ in range(12)) for _ in range(300)]
