@@ -9,11 +9,12 @@ a credential format explains it than these.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
@@ -72,15 +73,21 @@ def _worth_a_look(texts: ta.Texts) -> np.ndarray:
     return flags
 
 
+def _found(text: pa.Array) -> Iterator[tuple[int, str, list[tuple[str, int, int, str]]]]:
+    """Row, whole text and ``token_spans`` of the texts that may hold a span."""
+    for texts in ta.slices(text):
+        for k in np.flatnonzero(_worth_a_look(texts)):
+            whole = texts.data[texts.offsets[k] : texts.offsets[k + 1]].tobytes().decode()
+            yield int(texts.first + k), whole, token_spans(whole)
+
+
 @F.arrow_udf(_SPANS)
 def spans_column(text: pa.Array) -> pa.Array:
     """``token_spans`` of every whole text; empty for null and empty texts."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
     rows: list[list[dict]] = [[] for _ in range(len(text))]
-    for texts in ta.slices(text):
-        for k in np.flatnonzero(_worth_a_look(texts)):
-            whole = texts.data[texts.offsets[k] : texts.offsets[k + 1]].tobytes().decode()
-            rows[texts.first + k] = [dict(zip(("kind", "start", "end", "value"), span, strict=True)) for span in token_spans(whole)]
+    for row, _, found in _found(text):
+        rows[row] = [dict(zip(("kind", "start", "end", "value"), span, strict=True)) for span in found]
     return pa.array(rows, kind)
 
 
@@ -178,19 +185,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts[:3], F.sha2(base, 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"), counts[3])
 
 
-@F.arrow_udf(StringType())
-def redacted(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each text with its spans, overlapping ones joined, replaced by ``[secret]``."""
-    out = []
-    ta.release_memory()
-    for value, start, end in zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True):
-        parts, at = [], 0
-        for a, b in sorted(zip(start or [], end or [], strict=True)):
-            if a >= at:
-                parts += [value[at:a], "[secret]"]
-            at = max(at, b)
-        out.append("".join([*parts, value[at:]]) if parts else value)
-    return pa.array(out, pa.string())
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with its spans, overlapping ones joined, replaced by ``[secret]``."""
+    parts, at = [], 0
+    for start, end in sorted(spans):
+        if start >= at:
+            parts += [text[at:start], "[secret]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redacted(model: FormatModel, text: Column) -> Column:
+    """Texts without their secrets, found and replaced in one step, so that a task keeps one Python worker."""
+
+    @F.arrow_udf(StringType())
+    def redact(texts: pa.Array) -> pa.Array:
+        changed, new = np.zeros(len(texts), bool), []
+        for row, whole, found in _found(texts):
+            spans = [(start, end) for kind, start, end, value in found if kind in KINDS or kind == "token" and model.score(value) >= model.threshold]
+            if spans:
+                changed[row] = True
+                new.append(without_spans(whole, spans))
+        return pc.replace_with_mask(texts, pa.array(changed), pa.array(new, texts.type))
+
+    return redact(text)
 
 
 def redact_documents(documents: DataFrame) -> DataFrame:
@@ -199,8 +217,7 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     All rows and columns stay; formats are learned from all texts first.
     """
     tokens = stored(documents.select(spans_column("text").alias("tokens")), "secret-tokens")
-    rows = documents.select(F.struct("*").alias("row"), spans_column("text").alias("tokens"))
-    found = _with_spans(rows, fit_formats(_examples(tokens)))
-    found = found.select("row", redacted("row.text", F.col("spans.start"), F.col("spans.end")).alias("text"))
+    model = fit_formats(_examples(tokens))
+    found = documents.select(F.struct("*").alias("row"), redacted(model, F.col("text")).alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
