@@ -42,10 +42,21 @@ def walk_down(
     spark: SparkSession, folders: DataFrame, start: DataFrame, with_path: bool = False, hops: int = 8
 ) -> DataFrame:
     """All folders reachable from ``start`` (folder_id, depth[, path]) by
-    following children, each once at its smallest depth.
+    following children, each once at its smallest depth. Folders are
+    de-duplicated by id, so every folder has one parent."""
+    children = distinct_folders(folders).select(
+        F.col("id").alias("folder_id"), F.col("parent_id").alias("_parent"), F.col("name").alias("_name")
+    )
+    return walk_links(spark, children, start, with_path, hops)
+
 
-    Folders are de-duplicated by id, so every folder has one parent. Each
-    round expands the frontier ``hops`` levels deep in one plan (children,
+def walk_links(
+    spark: SparkSession, links: DataFrame, start: DataFrame, with_path: bool = False, hops: int = 8
+) -> DataFrame:
+    """All nodes (``folder_id``) reachable from ``start`` over ``links`` (from
+    ``_parent`` to ``folder_id``), each once at its smallest depth.
+
+    ``start`` nodes share one depth; a node may have several parents. Each round expands the frontier ``hops`` levels deep in one plan (children,
     grandchildren, ...), keeps each folder at its smallest depth, and drops
     folders already visited with an anti join, which also ends parent loops.
     Each round is written as a table in the shared work folder and read back:
@@ -53,9 +64,7 @@ def walk_down(
     lets the planner broadcast small rounds instead of shuffling them.
     """
     run = new_run_dir(spark, "folder_walk")
-    distinct_folders(folders).select(
-        F.col("id").alias("folder_id"), F.col("parent_id").alias("_parent"), F.col("name").alias("_name")
-    ).write.parquet(f"{run}/children")
+    links.write.parquet(f"{run}/children")
     kids = spark.read.parquet(f"{run}/children")
     cols = ["folder_id", "depth"] + (["path"] if with_path else [])
 

@@ -9,6 +9,7 @@ registry ``data_marts``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -307,30 +308,39 @@ def sync_bi_elements(spark: SparkSession, folder: str) -> DataFrame:
     return sync_exports(spark, folder).elements
 
 
-def catalog_summary(state: CatalogState) -> DataFrame:
-    """Row and live-row counts of the four catalog tables."""
-    def count(df: DataFrame, name: str, live: F.Column) -> DataFrame:
-        return df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"), F.count_if(live).alias("live_rows"))
-
-    return (
-        count(state.dashboards, "dashboards", F.col("replaced_at").isNull())
-        .unionByName(count(state.elements, "elements", F.col("replaced_at").isNull()))
-        .unionByName(count(state.dashboard_alerts, "dashboard_alerts", F.lit(True)))
-        .unionByName(count(state.element_alerts, "element_alerts", F.lit(True)))
-    )
+def catalog_tables(state: CatalogState) -> DataFrame:
+    """The rows of all four catalog tables, named in ``table``; columns that a table lacks are NULL."""
+    tables = {
+        "dashboards": state.dashboards,
+        "elements": state.elements,
+        "dashboard_alerts": state.dashboard_alerts,
+        "element_alerts": state.element_alerts.withColumnRenamed("alert_element_id", "element_id"),
+    }
+    named = [rows.select(F.lit(name).alias("table"), "*") for name, rows in tables.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
 
 
 def sync_bi_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole catalog sync: alert tables are fed by failed mart checks traced
-    to dashboards, then every export is synced (merge, retire, purge alerts of
-    retired dashboards and elements). Returns row and live-row counts of the
-    four resulting tables."""
+    """The whole catalog sync: the next state of the dashboard, element and both alert tables.
+
+    Failed mart checks are traced to the dashboards of the latest export, so their
+    alerts are held against the tables after the last sync: a dashboard that left
+    for a while and came back keeps its alerts.
+    """
     from martops.plans.quality import bi_alert_tables, impacted_dashboards
 
     d_alerts, e_alerts = bi_alert_tables(impacted_dashboards(spark, folder))
-    start = empty_state(spark)
-    start = CatalogState(start.dashboards, start.elements, d_alerts, e_alerts)
-    return catalog_summary(sync_exports(spark, folder, state=start))
+    return catalog_tables(with_alerts(sync_exports(spark, folder), d_alerts, e_alerts))
+
+
+def with_alerts(state: CatalogState, dashboard_alerts: DataFrame, element_alerts: DataFrame) -> CatalogState:
+    """``state`` with new alerts, without those of retired dashboards and elements."""
+    return CatalogState(
+        state.dashboards,
+        state.elements,
+        cat.purge_retired(dashboard_alerts, state.dashboards, "dashboard_id", "dashboard_id"),
+        cat.purge_retired(element_alerts, state.elements, "alert_element_id", "element_id"),
+    )
 
 
 # Reference SQL (DuckDB) for the queries above, over tables registered as views.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martops.functions.events import event_time, field, null_to_empty
+from martops.functions.events import event_time, field, json_string_value, null_to_empty
 from martops.operators.checks import missing_rows
 from martops.operators.estimates import missing_share
 from martops.operators.events import (
@@ -64,6 +64,31 @@ def normalize_mail_events(spark: SparkSession, folder: str) -> DataFrame:
     return valid_events(_pages(spark, folder))
 
 
+def suppressed_addresses(loaded: DataFrame, pages: DataFrame) -> DataFrame:
+    """Addresses that should get no more mail: address, reasons and since.
+
+    Complaints and unsubscribes block in both inputs, failures only where the
+    raw event calls them permanent. The address is the first recipient, in lower
+    case; events without one are ignored.
+    """
+    entries = pages_src.page_entries(pages, fields=(*EVENT_FIELDS, "severity")).where(F.col("reason").isNull())
+    permanent = F.coalesce(json_string_value(field(F.col("flat"), "severity")) == "permanent", F.lit(False))
+    fetched = normalize_events(entries.withColumn("permanent", permanent))
+    columns = ["event", "recipient", "timestamp", "permanent"]
+    events = fetched.select(*columns).unionByName(loaded.withColumn("permanent", F.lit(False)).select(*columns))
+    blocking = events.where(F.col("event").isin("complained", "unsubscribed") | ((F.col("event") == "failed") & F.col("permanent")))
+    pieces = F.transform(F.split("recipient", "[|]"), lambda piece: F.regexp_replace(piece, r"^\s+|\s+$", ""))
+    address = F.lower(F.get(F.filter(pieces, lambda piece: piece != ""), F.lit(0)))
+    return blocking.withColumn("address", address).where(F.col("address").isNotNull()).groupBy("address").agg(
+        F.array_sort(F.collect_set("event")).alias("reasons"), F.min("timestamp").alias("since")
+    )
+
+
+def mail_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses blocked by complaints, unsubscribes and permanent failures."""
+    return suppressed_addresses(_target(spark, folder), _pages(spark, folder))
+
+
 def event_high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The load cursor: latest loaded time (whole second) and its API begin text."""
     return high_water_mark(_target(spark, folder), initial=INITIAL_MARK)

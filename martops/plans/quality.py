@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martops.operators.catalog import registered_names, token_lineage
+from martops.operators.catalog import FALLBACK_EMAIL, registered_names, token_lineage
 from martops.operators.checks import duplicate_keys, live_duplicates
 from martops.operators.events import valid_events
 from martops.operators.quality import (
@@ -26,7 +26,7 @@ from martops.operators.quality import (
     run_assertions,
 )
 from martops.operators.spread import spread
-from martops.session import new_run_dir, read_table
+from martops.session import new_run_dir, read_table, stored
 from martops.sources.tables import write_alerts
 
 # The mart tables of this warehouse folder; a registry row names one by its
@@ -193,6 +193,31 @@ def impacted_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     return impacts
 
 
+def owner_messages(impacts: DataFrame, creators: DataFrame) -> DataFrame:
+    """One message per dashboard creator about their dashboards that read failed marts.
+
+    A dashboard without a known creator is reported to ``FALLBACK_EMAIL``.
+    """
+    recipient = F.coalesce(F.get("creator", F.lit(0)), F.lit(FALLBACK_EMAIL))
+    told = impacts.select("dashboard_id", "mart_name").distinct().join(creators, "dashboard_id", "left").withColumn("recipient", recipient)
+    lists = told.groupBy("recipient").agg(
+        F.array_sort(F.collect_set("dashboard_id")).alias("dashboards"), F.array_sort(F.collect_set("mart_name")).alias("marts")
+    )
+    text = F.concat(F.lit("Data checks failed for "), F.array_join("marts", ", "), F.lit("; these dashboards read them: "), F.array_join("dashboards", ", "))
+    return lists.withColumn("text", text)
+
+
+def notify_dashboard_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell each dashboard creator which live dashboards read marts that failed;
+    every message is also appended to an alert outbox, addressed to its recipient."""
+    from martops.plans.catalog import dashboard_creators
+
+    messages = stored(owner_messages(impacted_dashboards(spark, folder), dashboard_creators(spark, folder)), "owner-messages")
+    outbox = messages.select(F.lit("dashboards").alias("kind"), F.col("recipient").alias("ref"), F.col("recipient").alias("channel"), "text")
+    write_alerts(outbox, new_run_dir(spark, "outbox-dashboards"))
+    return messages
+
+
 def bi_alert_tables(impacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dashboard and element alert tables fed by traced failures."""
     dash = impacts.select("dashboard_id", "mart_name", "error_type").dropDuplicates()

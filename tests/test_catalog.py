@@ -171,17 +171,20 @@ def test_purge_matches_element_id_alone(spark):
     assert got == ["8", None] or got == [None, "8"]
 
 
-def test_whole_catalog_sync_counts(spark, sf001):
+def test_whole_catalog_sync_returns_its_tables(spark, sf001):
     want_d, want_e = brute.catalog_sync(sf001, ["Shared"])
-    got = {r.table: (r.rows, r.live_rows) for r in catalog.sync_bi_catalog(spark, sf001).collect()}
-    assert got["dashboards"] == (len(want_d), sum(v["replaced_at"] is None for v in want_d.values()))
-    assert got["elements"] == (len(want_e), sum(v["replaced_at"] is None for v in want_e.values()))
+    rows: dict[str, list] = {}
+    for r in catalog.sync_bi_catalog(spark, sf001).collect():
+        rows.setdefault(r.table, []).append(r)
+    assert {r.dashboard_id: (r.dashboard_name, r.replaced_at) for r in rows["dashboards"]} == {k: (v["dashboard_name"], v["replaced_at"]) for k, v in want_d.items()}
+    assert {(r.dashboard_id, r.element_id): r.replaced_at for r in rows["elements"]} == {k: v["replaced_at"] for k, v in want_e.items()}
+    assert len(rows["dashboards"]) == len(want_d) and len(rows["elements"]) == len(want_e)
     retired_d = {k for k, v in want_d.items() if v["replaced_at"] is not None}
     from martops.plans import quality
 
     impacts = quality.impacted_dashboards(spark, sf001).collect()
     live_alerts = {(r.dashboard_id, r.mart_name, r.error_type) for r in impacts if r.dashboard_id not in retired_d}
-    assert got["dashboard_alerts"][0] == len(live_alerts)
+    assert sorted((r.dashboard_id, r.mart_name, r.error_type) for r in rows.get("dashboard_alerts", [])) == sorted(live_alerts)
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
