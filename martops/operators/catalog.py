@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 WAREHOUSE_MODEL = "warehouse"
 FALLBACK_EMAIL = "unknown@staff.corp.test"
-# Mart names are looked up in SQL by their first characters, as many of these as fit.
-KEY_LENGTHS = (0, 1, 2, 4, 8, 16)
+# Parts of mart names are looked up in SQL tokens by their first characters, as many of these as fit.
+KEY_LENGTHS = (1, 2, 4, 8, 16)
 TOKEN_PATTERN = "[A-Za-z0-9_]+"
 
 
@@ -112,41 +112,65 @@ def _with_all_queries(queries: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _tokens(queries: DataFrame) -> DataFrame:
+    """query_id and the distinct identifier tokens of its upper-cased SQL."""
+    return queries.select("query_id", F.array_distinct(F.regexp_extract_all(F.upper("sql"), F.lit(TOKEN_PATTERN), 0)).alias("tokens"))
+
+
+def _tokens_holding(tokens: DataFrame, names: DataFrame) -> DataFrame:
+    """token, position and mart_name where the token contains the name's ``part``.
+
+    The text following each character is joined to the parts on their first
+    characters; only parts found that way are searched for in the whole token.
+    """
+    longest = KEY_LENGTHS[-1]
+    windows = F.regexp_extract_all("token", F.lit(f"(?=(.{{1,{longest}}}))"), 1)
+    starts = tokens.select("token", F.explode(F.when(F.col("token") == "", F.array(F.lit(""))).otherwise(windows)).alias("start"))
+    keys = starts.select("token", F.explode(F.array_distinct(F.array(*[F.substring("start", 1, n) for n in KEY_LENGTHS]))).alias("key"))
+    fitting = F.greatest(*[F.when(F.length("part") >= n, F.lit(n)) for n in KEY_LENGTHS], F.lit(0))
+    keyed = names.withColumn("key", F.col("part").substr(F.lit(1), fitting))
+    return keys.distinct().join(keyed, "key").where(F.contains("token", "part")).select("token", "position", "mart_name").distinct()
+
+
 def substring_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
     """query_id -> marts whose name occurs in the upper-cased SQL, in registry
     order. Each distinct query is matched once, not once per element.
 
-    The text following each character is joined to the names on their first
-    characters; only names found that way are searched for in the whole text.
+    Wherever a name occurs, its longest identifier part lies within one token of
+    the text. So only the distinct tokens of all queries are searched for parts,
+    and only texts with such a token for whole names. Names without such a part
+    are searched for in every text, by way of an empty token.
     """
-    longest = KEY_LENGTHS[-1]
-    texts = queries.select("query_id", F.upper("sql").alias("text"))
-    windows = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))"), 1)
-    starts = texts.select("query_id", F.explode(F.array_append(windows, F.lit(""))).alias("start"))
-    keys = starts.select("query_id", F.explode(F.array_distinct(F.array(*[F.substring("start", 1, n) for n in KEY_LENGTHS]))).alias("key"))
-    fitting = F.greatest(*[F.when(F.length("mart_name") >= n, F.lit(n)) for n in KEY_LENGTHS], F.lit(0))
-    keyed = names.withColumn("key", F.col("mart_name").substr(F.lit(1), fitting))
-    candidates = keys.join(keyed, "key").select("query_id", "position", "mart_name").distinct()
-    matches = candidates.join(texts, "query_id").where(F.contains("text", "mart_name"))
+    parts = F.transform(F.regexp_extract_all("mart_name", F.lit(TOKEN_PATTERN), 0), lambda x: F.struct(F.length(x).alias("n"), x.alias("part")))
+    named = names.withColumn("part", F.coalesce(F.array_max(parts)["part"], F.lit("")))
+    tokens = _tokens(queries).select("query_id", F.explode(F.array_append("tokens", F.lit(""))).alias("token"))
+    candidates = tokens.join(_tokens_holding(tokens.select("token").distinct(), named), "token").select("query_id", "position", "mart_name").distinct()
+    matches = candidates.join(queries.select("query_id", F.upper("sql").alias("text")), "query_id").where(F.contains("text", "mart_name"))
     return _with_all_queries(queries, matches.select("query_id", "position", "mart_name"))
 
 
 def token_lineage(queries: DataFrame, names: DataFrame) -> DataFrame:
     """query_id -> marts equal to a whole identifier token of the upper-cased
     SQL, in registry order: an equi-join of distinct tokens to the names."""
-    tokens = queries.select(
-        "query_id", F.explode(F.array_distinct(F.regexp_extract_all(F.upper("sql"), F.lit(TOKEN_PATTERN), 0))).alias("mart_name")
-    )
+    tokens = _tokens(queries).select("query_id", F.explode("tokens").alias("mart_name"))
     return _with_all_queries(queries, tokens.join(names, "mart_name"))
 
 
-def mart_lineage(elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring") -> DataFrame:
+def query_marts(queries: DataFrame, marts: DataFrame, match: str = "substring") -> DataFrame:
+    """query_id -> registered marts matched in the SQL of every query that did not fail."""
+    texts = queries.where(~F.col("failed") & F.col("sql").isNotNull()).select("query_id", "sql")
+    return (substring_lineage if match == "substring" else token_lineage)(texts, registered_names(marts))
+
+
+def mart_lineage(
+    elements_sql: DataFrame, queries: DataFrame, marts: DataFrame, match: str = "substring", known: DataFrame | None = None
+) -> DataFrame:
     """Add ``marts`` to element rows carrying ``query_ref``, ``sql`` and
     ``sql_error``: [] on a SQL error, else the registered names matched in the
-    SQL (``match`` = 'substring' or 'token')."""
+    SQL (``match`` = 'substring' or 'token'). ``known`` is a stored result of
+    ``query_marts``, for callers that look up several sets of elements."""
     names = registered_names(marts)
-    texts = queries.where(~F.col("failed") & F.col("sql").isNotNull()).select("query_id", "sql")
-    by_query = substring_lineage(texts, names) if match == "substring" else token_lineage(texts, names)
+    by_query = known if known is not None else query_marts(queries, marts, match)
     by_query = by_query.withColumnRenamed("query_id", "query_ref").withColumnRenamed("marts", "_marts")
     empty = F.array().cast(T.ArrayType(T.StringType()))
     # Elements without warehouse SQL hold '', in which only an empty name occurs.

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from martops.operators import catalog as cat
 from martops.operators import folders as fld
 from martops.operators.names import similar_names
-from martops.session import ensure_checkpoint_dir, new_run_dir, read_table
+from martops.session import ensure_checkpoint_dir, new_run_dir, read_table, stored
 
 SUBTREE_ROOTS = ["Analytics", "Archive", "Loop 00"]
 RESOLVE_NAMES = ["Shared", "Analytics", "Archive", "Nowhere", "Loop 00"]
@@ -146,9 +146,11 @@ def element_sql_query(spark: SparkSession, folder: str) -> DataFrame:
     return _elements_with_sql(spark, folder).select("dashboard_id", "element_id", "sql", "sql_error")
 
 
-def _lineage(spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None) -> DataFrame:
+def _lineage(
+    spark: SparkSession, folder: str, match: str, elements: DataFrame | None = None, known: DataFrame | None = None
+) -> DataFrame:
     with_sql = _elements_with_sql(spark, folder, elements)
-    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match)
+    return cat.mart_lineage(with_sql, _t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts"), match, known)
 
 
 def mart_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,10 +203,12 @@ def dashboard_snapshot(spark: SparkSession, folder: str, export: DataFrame, subt
     return creators.select("dashboard_id", F.col("title").alias("dashboard_name"), "creator")
 
 
-def element_snapshot(spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame) -> DataFrame:
+def element_snapshot(
+    spark: SparkSession, folder: str, export: DataFrame, snapshot: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
     """Elements of the snapshot dashboards with models, views and mart lineage."""
     dash = export.join(snapshot.select(F.col("dashboard_id").alias("id")), "id", "left_semi")
-    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash))
+    lin = _lineage(spark, folder, "substring", cat.explode_elements(dash), known)
     return lin.select(
         "dashboard_id", "element_id", "element_title",
         F.col("models").alias("element_model"), F.col("views").alias("element_view"),
@@ -251,16 +255,18 @@ def sync_once(
     run: str,
     step: int,
     with_elements: bool = True,
+    known: DataFrame | None = None,
 ) -> CatalogState:
     """One catalog sync: stage, merge and retire dashboards, purge their alerts,
     then the same for elements (those of retired dashboards retire too).
-    Tables are written under ``run`` per step."""
+    Tables are written under ``run`` per step. ``known`` holds the marts of every
+    query, if they are already looked up."""
     snap = dashboard_snapshot(spark, folder, export, subtree)
     dash = stage_and_merge(spark, state.dashboards, snap, ["dashboard_id"], now, f"{run}/dashboard_stage", f"{run}/dashboards/{step}")
     d_alerts = _without_retired(state.dashboard_alerts, dash, "dashboard_id", "dashboard_id", f"{run}/dashboard_alerts/{step}")
     if not with_elements:
         return CatalogState(dash, state.elements, d_alerts, state.element_alerts)
-    el_snap = element_snapshot(spark, folder, export, snap)
+    el_snap = element_snapshot(spark, folder, export, snap, known)
     els = stage_and_merge(
         spark, state.elements, el_snap, ["dashboard_id", "element_id"], now, f"{run}/element_stage", f"{run}/elements/{step}"
     )
@@ -291,10 +297,12 @@ def sync_exports(
     subtree = fld.folder_subtree(spark, folders, roots)
     dashboards = _t(spark, folder, "bi_dashboards")
     cat.check_exports(dashboards)
+    # Lineage depends on the queries alone, so it is found once for all exports.
+    known = stored(cat.query_marts(_t(spark, folder, "bi_queries"), _t(spark, folder, "data_marts")), "query-marts") if with_elements else None
     times = dashboards.select("exported_at").distinct()
     for step, row in enumerate(times.orderBy("exported_at").toLocalIterator()):
         export = cat.export_at(dashboards, row.exported_at)
-        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements)
+        state = sync_once(spark, folder, state, export, row.exported_at, subtree, run, step, with_elements, known)
     return state
 
 
