@@ -8,31 +8,20 @@ a single longer text is a slice of its own.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from martops.functions.long_texts import release_memory
+
 SLICE_BYTES = 1 << 19
 #: Odd multiplier of the polynomial byte hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def release_memory() -> None:
-    """Give memory that is free but still held back to the system.
-
-    A worker process outlives its tasks, and what it holds is missing to the
-    executor's other processes. Only the GNU C library offers to trim its heap.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of splitmix64)."""
     x = x.astype(np.uint64, copy=True)
