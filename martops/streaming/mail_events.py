@@ -70,6 +70,12 @@ def touched_days(table: DataFrame, fetched: DataFrame) -> DataFrame:
     return holding.unionByName(fetched.select(F.to_date("timestamp").alias(DAY_COL))).dropDuplicates()
 
 
+def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """The table's rows of some days. The few days go to every task: rows dealt out by day would put a whole day into one."""
+    named = F.broadcast(days.withColumnRenamed(DAY_COL, "touched"))
+    return table.join(named, F.col(DAY_COL).eqNullSafe(F.col("touched")), "left_semi")
+
+
 def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output: str, job: str = "load") -> None:
     """Load one micro-batch of pages into the partitioned event table.
 
@@ -86,9 +92,7 @@ def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output:
         fetched = entries.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         table = _read_state(spark, output)
         days = touched_days(table, fetched)
-        named = days.withColumnRenamed(DAY_COL, "touched")
-        previous = table.join(named, F.col(DAY_COL).eqNullSafe(F.col("touched")), "left_semi")
-        return merge_loaded(previous, fetched).unionByName(days, allowMissingColumns=True)
+        return merge_loaded(rows_of_days(table, days), fetched).unionByName(days, allowMissingColumns=True)
 
     replace_partitions(spark, f"{output}/table", stage, _state_schema(), DAY_COL, next_days)
 

@@ -85,3 +85,16 @@ def test_no_page_stops_a_load(spark):
     assert sorted(valid) == [2, 3] and valid[2]["?"] == "1"
     assert valid[3]["id"] == long and valid[3]["message"] == f'{{"n": {long}}}'
     assert item_texts(deep) is None and page_events(deep) is None and flatten_text(deep) == (False, None, None)
+
+
+def test_rows_of_days_are_not_dealt_out_by_day(spark, capsys):
+    """A day may hold much of the table, and its rows would meet in one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = spark.sql("SELECT id, IF(id % 3 = 0, NULL, DATE'2026-01-01' + CAST(id % 3 AS INT)) AS day FROM range(30)")
+        found = mail_events.rows_of_days(table, spark.sql("SELECT explode(array(NULL, DATE'2026-01-02')) AS day"))
+        found.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert sorted(r.id for r in found.collect()) == [k for k in range(30) if k % 3 < 2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
