@@ -27,3 +27,9 @@ def test_flattened_events_of_long_pages_leave_in_parts():
     parts = list(event_pages._events_udf("last", ("id",)).func(iter([long_bodies(6)])))
     assert max(len(part) for part in parts) == 2
     assert [entry["values"] for part in parts for page in part.to_pylist() for entry in page] == [[f'"e{k}"'] for k in range(6)]
+
+
+def test_entry_texts_of_long_pages_leave_in_parts():
+    parts = list(event_pages.body_items.func(iter([long_bodies(6)])))
+    assert max(len(part) for part in parts) == 2
+    assert [json.loads(entry)["id"] for part in parts for page in part.to_pylist() for entry in page] == [f"e{k}" for k in range(6)]
