@@ -6,6 +6,7 @@ import json
 
 import pyarrow as pa
 
+from martops.functions import pages
 from martops.functions.long_texts import SLICE_CHARS, convert_texts
 from martops.sources import event_pages
 
@@ -33,3 +34,10 @@ def test_entry_texts_of_long_pages_leave_in_parts():
     parts = list(event_pages.body_items.func(iter([long_bodies(6)])))
     assert max(len(part) for part in parts) == 2
     assert [json.loads(entry)["id"] for part in parts for page in part.to_pylist() for entry in page] == [f"e{k}" for k in range(6)]
+
+
+def test_fields_of_long_shop_pages_leave_in_parts():
+    html = [f"<h1>p{k}</h1><p>{'x' * (SLICE_CHARS // 2)}</p>" for k in range(6)]  # made-up pages
+    parts = list(pages._PARSE.func(iter([pa.array(html)])))
+    assert max(len(part) for part in parts) == 2
+    assert [page["name"] for part in parts for page in part.to_pylist()] == [f"p{k}" for k in range(6)]
