@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martops.functions.long_texts import small_batches
 from martops.operators.events import DAY_COL, EVENT_COLUMNS, EVENT_FIELDS, latest_per_id, normalize_events
 from martops.operators.partitions import replace_partitions
 from martops.sources.event_pages import PAGE_SCHEMA, page_entries
@@ -85,7 +86,8 @@ def process_batch(spark: SparkSession, pages: DataFrame, batch_id: int, output:
 
     def next_days() -> DataFrame:
         entries = normalize_events(page_entries(pages, fields=EVENT_FIELDS), keep=("reason",))
-        entries.write.mode("overwrite").parquet(f"{stage}/entries")
+        with small_batches(entries.sparkSession):
+            entries.write.mode("overwrite").parquet(f"{stage}/entries")
         entries = spark.read.schema(entries.schema).parquet(f"{stage}/entries")
         rejected = entries.where(F.col("reason").isNotNull()).select("page_id", "pos", "reason")
         rejected.write.mode("overwrite").parquet(f"{output}/quarantine/{job}/{batch_id:012d}")
